@@ -157,3 +157,53 @@ def sample_ratio_mismatch(spark: SparkSession, root: str) -> DataFrame:
         "chi2",
         "p_value",
     )
+
+
+def time_to_convert(spark: SparkSession, root: str) -> DataFrame:
+    """Seconds from each pair's first variant view to the visitor's next purchase click."""
+    from armature.operators.timing import time_to_convert as timed
+
+    return timed(_events_with_variant(spark, root))
+
+
+def time_to_convert_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per variant: converters, mean and median seconds to convert."""
+    from armature.operators import timing
+
+    return timing.time_to_convert_summary(timing.time_to_convert(_events_with_variant(spark, root)))
+
+
+def approx_time_to_convert_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Per variant: converters and approximate 50th, 90th and 99th percentile seconds."""
+    from armature.operators import timing
+
+    return timing.approx_time_to_convert_quantiles(timing.time_to_convert(_events_with_variant(spark, root)))
+
+
+def cumulative_daily_significance(spark: SparkSession, root: str) -> DataFrame:
+    """The significance report over all events up to each UTC event day."""
+    from armature.operators.cumulative import cumulative_significance
+
+    events = _events_with_variant(spark, root).withColumn("_day", utc_date(F.col("event_timestamp")))
+    return cumulative_significance(events)
+
+
+def bootstrap_rate_difference(spark: SparkSession, root: str, replicates: int = 200) -> DataFrame:
+    """Bootstrap interval for the difference in conversion rate between the two arms."""
+    from armature.operators.bootstrap import bootstrap_rate_difference as boot
+
+    return boot(_results(spark, root), replicates=replicates)
+
+
+ASSIGNMENT_TABLE = "variant_assignment"
+
+
+def assign_variants(
+    spark: SparkSession, root: str, salt: str = "experiment-1", warehouse: Warehouse | None = None
+) -> DataFrame:
+    """Assign every visitor of the raw events to one arm; store and return the assignment."""
+    from armature.operators.assignment import assign_variants as assign
+
+    wh = inputs.warehouse_for(spark, "assign_variants", warehouse)
+    units = inputs.web_events(spark, root).select(UNIT)
+    return materialize(assign(units, inputs.arms(spark, root), salt), wh, ASSIGNMENT_TABLE)
