@@ -155,3 +155,22 @@ def run_feedback_analysis(spark: SparkSession, root: str, warehouse: Warehouse |
     return fb.feedback_summary(parsed)
 
 
+
+
+def _all_reviews(spark: SparkSession, root: str) -> DataFrame:
+    """Typed documents and parsed export lines together (the six parsed fields)."""
+    return fb.select_feedback(inputs.feedback_documents(spark, root)).unionByName(_parsed(spark, root))
+
+
+def feedback_tag_classifier(spark: SparkSession, root: str) -> DataFrame:
+    """Learn tags from comment text; held-out precision of the top predicted tag."""
+    from armature.operators.models import tag_classifier_report
+
+    return tag_classifier_report(_all_reviews(spark, root))
+
+
+def rating_from_comment(spark: SparkSession, root: str) -> DataFrame:
+    """Learn star ratings from comment text and variant; held-out accuracy and error."""
+    from armature.operators.models import rating_model_report
+
+    return rating_model_report(_all_reviews(spark, root))
