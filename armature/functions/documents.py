@@ -14,20 +14,29 @@ from pyspark.sql import functions as F
 _NUMERIC = r"^(BIGINT|INT|SMALLINT|TINYINT|DOUBLE|FLOAT|DECIMAL.*)$"
 
 
-def parse_document(line: Column) -> Column:
-    """The line as a VARIANT when it is exactly one JSON object, else NULL.
+def parse_wrapped(line: Column) -> Column:
+    """The line parsed inside brackets, as a VARIANT array (NULL when invalid).
 
     ``try_parse_json`` alone stops after the first value and ignores what
-    follows, so the line is parsed inside brackets: trailing text then makes
-    it invalid, and a second value shows up as a second element.
+    follows; inside brackets trailing text makes the line invalid and a second
+    value shows up as a second element.
     """
-    wrapped = F.try_parse_json(F.concat(F.lit("["), line, F.lit("]")))
+    return F.try_parse_json(F.concat(F.lit("["), line, F.lit("]")))
+
+
+def single_object(line: Column, wrapped: Column) -> Column:
+    """The document when the line is exactly one JSON object, else NULL."""
     first = F.try_variant_get(wrapped, "$[0]", "variant")
     second = F.try_variant_get(wrapped, "$[1]", "variant")
     is_object = line.rlike(r"^[ \t\r\n]*\{")
     return F.when(is_object & first.isNotNull() & second.isNull(), first)
 
 
+def parse_document(line: Column) -> Column:
+    """The line as a VARIANT when it is exactly one JSON object, else NULL."""
+    return single_object(line, parse_wrapped(line))
+
+
 def field(data: Column, name: str) -> Column:
     """A top-level field as a VARIANT (SQL NULL when absent, variant null when JSON null)."""
     return F.try_variant_get(data, f"$['{name}']", "variant")

@@ -18,8 +18,15 @@ SCALARS = ["user_pseudo_id", "test_version", "comment_text", "star_rating", "tim
 
 
 def documents_from_lines(lines: DataFrame, line: str = "document") -> DataFrame:
-    """Every export line with ``data``: the parsed document, NULL for a malformed line."""
-    return lines.withColumn("data", doc.parse_document(F.col(line)))
+    """Every export line with ``data``: the parsed document, NULL for a malformed line.
+
+    The parse runs once per line inside a generator: predicates on ``data``
+    are then evaluated on the parsed value instead of being rewritten into
+    repeated parses of the text.
+    """
+    once = F.inline(F.array(F.struct(doc.parse_wrapped(F.col(line)).alias("_wrapped"))))
+    parsed = lines.select("*", once)
+    return parsed.withColumn("data", doc.single_object(F.col(line), F.col("_wrapped"))).drop("_wrapped")
 
 
 def loaded_documents(parsed_lines: DataFrame) -> DataFrame:
@@ -46,8 +53,13 @@ def _parsed_fields(d):
 
 
 def parse_feedback(raw: DataFrame, data: str = "data") -> DataFrame:
-    """Parsed feedback: six typed fields per document."""
-    return raw.select(*_parsed_fields(F.col(data)))
+    """Parsed feedback: six typed fields per document.
+
+    The fields are typed once per document inside a generator, so later
+    filters on them (a rating present, a variant present) test the typed
+    values instead of repeating the typing.
+    """
+    return raw.select(F.inline(F.array(F.struct(*_parsed_fields(F.col(data))))))
 
 
 def select_feedback(documents: DataFrame) -> DataFrame:
