@@ -207,3 +207,32 @@ def assign_variants(
     wh = inputs.warehouse_for(spark, "assign_variants", warehouse)
     units = inputs.web_events(spark, root).select(UNIT)
     return materialize(assign(units, inputs.arms(spark, root), salt), wh, ASSIGNMENT_TABLE)
+
+
+BASE_EVENTS_EXPORT = "exports/base_events"
+VISITOR_RESULTS_EXPORT = "exports/visitor_results"
+VISITOR_RESULTS_HEADER = ["USER_PSEUDO_ID", "TEST_VERSION", "IS_CONVERTED"]
+
+
+def export_base_events_csv(spark: SparkSession, root: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Write the flattened base events as gzip CSV for the warehouse stage; returns the rows read back."""
+    from armature.schemas import BASE_EVENTS
+    from armature.sinks.csv import export_csv
+    from armature.sources.files import read_staged_csv
+
+    wh = inputs.warehouse_for(spark, "export_base_events_csv", warehouse)
+    path = wh.path(BASE_EVENTS_EXPORT)
+    export_csv(_base(spark, root), path, compression="gzip")
+    return read_staged_csv(spark, path, BASE_EVENTS)
+
+
+def export_visitor_results_csv(spark: SparkSession, root: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Export the visitor results as CSV with an upper-case header; returns the rows read back."""
+    from armature.schemas import VISITOR_RESULTS
+    from armature.sinks.csv import export_csv
+    from armature.sources.files import read_staged_csv
+
+    wh = inputs.warehouse_for(spark, "export_visitor_results_csv", warehouse)
+    path = wh.path(VISITOR_RESULTS_EXPORT)
+    export_csv(_results(spark, root), path, header=VISITOR_RESULTS_HEADER)
+    return read_staged_csv(spark, path, VISITOR_RESULTS)
