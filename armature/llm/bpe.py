@@ -1,8 +1,8 @@
 """Byte-pair encoding and decoding in batched numpy merge rounds.
 
-The pieces of many texts that merges cannot cross lie in one flat array of
-symbols. Each round looks all neighbouring pairs up by binary search over the
-sorted pair keys and merges, in every piece, its pair of lowest rank. Pieces
+Merges stay within pieces of text, and the pieces of many texts lie in one flat
+array of symbols. Each round looks all neighbouring pairs up by binary search over the
+sorted pair keys and merges, in every piece, its pair of lowest rank. Words
 seen before come from a bounded cache.
 """
 
@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from armature.llm.words import text_chunks
 
-CACHED_PIECES = 400_000
+CACHED_WORDS = 400_000
 NO_MERGE = np.iinfo(np.int64).max
 
 
@@ -69,10 +69,12 @@ class BytePairCoder:
                 self.token_bytes[i] = bytes(value[x] for x in token.removesuffix(suffix))
         for token, i in self.special.items():
             self.token_bytes[i] = token.encode()
-        self.cache: dict[str, bytes] = {}
+        self.cache: dict[str, bytes | None] = {}
 
     def encode_pieces(self, pieces: list[bytes]) -> list[bytes]:
         """Ids of each non-empty piece, as little-endian unsigned 32-bit integers."""
+        if not pieces:
+            return []
         data = np.frombuffer(b"".join(pieces), np.uint8)
         lengths = np.fromiter(map(len, pieces), np.int64, len(pieces))
         symbols = self.first[data]
@@ -103,17 +105,38 @@ class BytePairCoder:
         return [ids[a:b] for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True)]
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        """Ids of each text, as little-endian unsigned 32-bit integers."""
-        split = [self._split(x) for x in texts]
-        unknown = {x for pieces in split for x in pieces if x not in self.cache}
-        if len(self.cache) + len(unknown) > CACHED_PIECES:
+        """Ids of each text, as little-endian unsigned 32-bit integers.
+
+        Texts are cut before single spaces, which no piece spans, and the parts are
+        looked up in the cache. A text with white space next to such a cut has no
+        entry for that part and is encoded in one.
+        """
+        cut = [x.split(" ") for x in texts]
+        unknown = set().union(*cut).difference(self.cache)
+        if len(self.cache) + len(unknown) > CACHED_WORDS:
             self.cache.clear()
-            unknown = {x for pieces in split for x in pieces}
-        if unknown:
-            pieces = [x for x in unknown if x not in self.special]
-            self.cache.update(zip(pieces, self.encode_pieces([x.encode() for x in pieces]), strict=True))
-            self.cache.update({x: i.to_bytes(4, "little") for x, i in self.special.items()})
-        return [b"".join(map(self.cache.__getitem__, pieces)) for pieces in split]
+            unknown = set().union(*cut)
+        words = [x for x in unknown if x and not x[0].isspace() and not x[-1].isspace()]
+        self.cache.update(dict.fromkeys(unknown))
+        self.cache.update(zip(words, self._encode_parts([" " + x for x in words]), strict=True))
+        ids: list[bytes | None] = self._encode_parts([x[0] for x in cut])
+        whole = []
+        for i, words in enumerate(cut):
+            rest = list(map(self.cache.__getitem__, words[1:]))
+            if len(words) > 1 and (None in rest or not words[0] or words[0][-1].isspace()):
+                whole.append(i)
+            else:
+                ids[i] += b"".join(rest)
+        for i, x in zip(whole, self._encode_parts([texts[i] for i in whole]), strict=True):
+            ids[i] = x
+        return ids
+
+    def _encode_parts(self, parts: list[str]) -> list[bytes]:
+        split = [self._split(x) for x in parts]
+        pieces = list(set().union(*split).difference(self.special))
+        known = dict(zip(pieces, self.encode_pieces([x.encode() for x in pieces]), strict=True))
+        known.update({x: i.to_bytes(4, "little") for x, i in self.special.items()})
+        return [b"".join(map(known.__getitem__, x)) for x in split]
 
     def _split(self, text: str) -> list[str]:
         if "<|" not in text:
