@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 BUCKETS = 1 << 14
 TRUSTED_ROWS = 20_000
-LEAST_SCORE = -0.35
+LEAST_SCORE = -0.1
 LEAST_WORDS = 20
 REPEAT_WINDOW = 8
 MOST_REPEATED_PERCENT = 30
@@ -120,13 +120,15 @@ def quality_rules(documents: DataFrame, trusted: DataFrame, least_score: float =
     8-word runs that the text repeats. ``score`` is the mean log ratio per n-gram
     (0 without words, and for all when no document is trusted); a document is
     kept if it passes the base checks and scores at least ``least_score``.
-    Repeated rows get equal results; columns other than doc_id and text are ignored.
+    Repeated rows get equal results; ``document`` holds the input row.
     """
     text = F.coalesce("text", F.lit(""))
     counted = documents.select(
-        "doc_id", text.alias("text"), words(F.col("text")).alias("tokens"), log_ratios(documents, trusted).alias("ratios")
+        "doc_id", text.alias("text"), words(F.col("text")).alias("tokens"), log_ratios(documents, trusted).alias("ratios"),
+        F.struct(*[documents[c] for c in documents.columns]).alias("document"),
     ).select(
         "doc_id",
+        "document",
         F.size("tokens").cast("long").alias("n_words"),
         F.char_length(F.array_join("tokens", "")).cast("long").alias("word_chars"),
         (F.size(F.split("text", SYMBOLS, -1)) - 1).cast("long").alias("n_symbols"),
@@ -147,7 +149,7 @@ def quality_rules(documents: DataFrame, trusted: DataFrame, least_score: float =
     score = F.col("total") / F.greatest(2 * F.col("n_words"), F.lit(1))
     return counted.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-        failed.alias("base_failed"), (~failed & (score >= least_score)).alias("kept"), score.alias("score"),
+        failed.alias("base_failed"), (~failed & (score >= least_score)).alias("kept"), score.alias("score"), "document",
     )
 
 
@@ -158,4 +160,5 @@ def trusted_documents(spark: SparkSession, root: str) -> DataFrame:
 
 def apply_quality_rules(spark: SparkSession, root: str) -> DataFrame:
     """Word counts, score and verdict of every document."""
-    return quality_rules(spark.read.parquet(f"{root}/documents.parquet"), trusted_documents(spark, root))
+    documents = spark.read.parquet(f"{root}/documents.parquet")
+    return quality_rules(documents, trusted_documents(spark, root)).drop("document")

@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from armature.llm.rows import other_columns, with_document
 from armature.llm.words import Words, text_chunks, window_hashes
 from armature.session import ensure_checkpoint_dir
 
@@ -169,9 +170,9 @@ def _remove_spans(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield pa.RecordBatch.from_arrays(
             [
                 batch.column("doc_id"), pa.array(counts, pa.int64()), pa.array(removed, pa.int64()),
-                pa.array(kept, pa.binary()).cast(pa.string()),
+                pa.array(kept, pa.binary()).cast(pa.string()), batch.column("document"),
             ],
-            ["doc_id", "n_words", "n_removed", "kept"],
+            ["doc_id", "n_words", "n_removed", "kept", "document"],
         )
 
 
@@ -181,15 +182,17 @@ def remove_repeats(documents: DataFrame, window: int = WINDOW_WORDS) -> DataFram
     ``documents`` holds doc_id, unique and not NULL, and text; NULL and empty texts
     have no words, and texts shorter than ``window`` words keep all of them. All
     copies of a repeated passage go, also the first. Windows are judged on the
-    input. Rows given twice count as copies of each other; other columns are left out.
+    input. Rows given twice count as copies of each other. ``document`` holds the
+    other columns of the input.
     """
     spans = repeated_spans(documents, window).checkpoint()
-    joined = _with_lists(documents.select("doc_id", "text"), spans, "firsts", "left")
-    return joined.mapInArrow(_remove_spans, "doc_id long, n_words long, n_removed long, kept string")
+    rows = documents.select("doc_id", "text", other_columns(documents))
+    joined = _with_lists(rows, spans, "firsts", "left")
+    return joined.mapInArrow(_remove_spans, with_document("doc_id long, n_words long, n_removed long, kept string", rows))
 
 
 def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
     """Per document how many words repeated passages took, and a digest of the words kept."""
-    return remove_repeats(spark.read.parquet(f"{root}/documents.parquet")).select(
+    return remove_repeats(spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "text")).select(
         "doc_id", "n_words", "n_removed", F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256")
     )

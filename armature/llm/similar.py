@@ -19,13 +19,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from armature.llm.components import connected_components
+from armature.llm.rows import broadcast_if_few
 from armature.llm.words import Words, mix, text_chunks, window_hashes
 from armature.session import ensure_checkpoint_dir
 
 COMMON_SHINGLES = 200_000
 LEAST_COMMON = 20
 BLOCK_DOCUMENTS = 500
-BROADCAST_ROWS = 1_000_000
 
 
 def shingle_sets(texts: list[bytes], width: int, common: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -110,9 +110,7 @@ def verified(documents: DataFrame, pairs: DataFrame, width: int, percent: int) -
         "a", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"), F.col("a").alias("b")
     )
     members = members.union(heads).checkpoint()
-    needed = members.select(F.col("b").alias("doc_id")).distinct()
-    if needed.count() <= BROADCAST_ROWS:
-        needed = F.broadcast(needed)
+    needed = broadcast_if_few(members.select(F.col("b").alias("doc_id")).distinct())
 
     def to_sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, texts in text_chunks(batches):

@@ -15,8 +15,8 @@ from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from armature.llm.rows import other_columns, with_document
 from armature.llm.words import text_chunks
 
 KEY = "armature"
@@ -201,7 +201,7 @@ def replace_personal_data(documents: DataFrame, key: str = KEY) -> DataFrame:
     """doc_id, text with surrogates, the number of entities and their spans in the new text.
 
     NULL stays NULL without entities. Repeated rows get equal results, whatever the
-    executor; other columns are left out. ``key`` decides all surrogates: keep it
+    executor. ``document`` holds the other columns of the input. ``key`` decides all surrogates: keep it
     secret, as whoever has it can search for the original of a surrogate.
     """
 
@@ -216,14 +216,17 @@ def replace_personal_data(documents: DataFrame, key: str = KEY) -> DataFrame:
                     pa.array([x if y else None for (x, _), y in zip(new, present, strict=True)], pa.string()),
                     pa.array([len(x) for _, x in new], pa.int32()),
                     pa.array([[dict(zip(("start", "end", "kind"), y, strict=True)) for y in x] for _, x in new], spans),
+                    batch.column("document"),
                 ],
-                ["doc_id", "text", "n_entities", "entities"],
+                ["doc_id", "text", "n_entities", "entities", "document"],
             )
 
     schema = "doc_id long, text string, n_entities int, entities array<struct<start: int, end: int, kind: string>>"
-    return documents.select("doc_id", F.col("text").cast("string")).mapInArrow(replace, schema)
+    rows = documents.select("doc_id", "text", other_columns(documents))
+    return rows.mapInArrow(replace, with_document(schema, rows))
 
 
 def documents_without_personal_data(spark: SparkSession, root: str) -> DataFrame:
     """Every document with surrogates in place of personal data and secrets."""
-    return replace_personal_data(spark.read.parquet(f"{root}/documents.parquet"))
+    documents = spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "text")
+    return replace_personal_data(documents).drop("document")
