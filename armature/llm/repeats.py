@@ -16,8 +16,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from armature.llm.quality import words
 from armature.llm.rows import other_columns, with_document
-from armature.llm.words import Words, text_chunks, window_hashes
+from armature.llm.words import Words, text_chunks, window_hashes, word_spans
 from armature.session import ensure_checkpoint_dir
 
 WINDOW_WORDS = 35
@@ -158,15 +159,16 @@ def _remove_spans(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         counts, removed, kept = [], [], []
         spans = zip(batch.column("firsts").to_pylist(), batch.column("lengths").to_pylist(), strict=True)
         for text, (firsts, lengths) in zip(texts, spans, strict=True):
-            words = text.split()
-            keep, done = [], 0
-            for first, length in sorted(zip(firsts or [], lengths or [], strict=True)):
-                keep += words[done:first]
-                done = first + length
-            keep += words[done:]
-            counts.append(len(words))
-            removed.append(len(words) - len(keep))
-            kept.append(b" ".join(keep))
+            counts.append(len(text.split()))
+            removed.append(sum(lengths or []))
+            if removed[-1]:
+                starts, ends = word_spans(np.frombuffer(text, np.uint8))
+                pieces, done = [], 0
+                for first, length in sorted(zip(firsts, lengths, strict=True)):
+                    pieces.append(text[done : starts[first]])
+                    done = ends[first + length - 1]
+                text = b"".join([*pieces, text[done:]])
+            kept.append(text)
         yield pa.RecordBatch.from_arrays(
             [
                 batch.column("doc_id"), pa.array(counts, pa.int64()), pa.array(removed, pa.int64()),
@@ -177,7 +179,7 @@ def _remove_spans(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def remove_repeats(documents: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
-    """doc_id, n_words, n_removed and the kept words joined by single spaces.
+    """doc_id, n_words, n_removed and the text without repeated passages, as ``kept``.
 
     ``documents`` holds doc_id, unique and not NULL, and text; NULL and empty texts
     have no words, and texts shorter than ``window`` words keep all of them. All
@@ -193,6 +195,7 @@ def remove_repeats(documents: DataFrame, window: int = WINDOW_WORDS) -> DataFram
 
 def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
     """Per document how many words repeated passages took, and a digest of the words kept."""
+    kept = F.array_join(words(F.col("kept")), " ")
     return remove_repeats(spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "text")).select(
-        "doc_id", "n_words", "n_removed", F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256")
+        "doc_id", "n_words", "n_removed", F.sha2(kept.cast("binary"), 256).alias("kept_sha256")
     )
