@@ -17,8 +17,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from armature.llm.quality import words
-from armature.llm.rows import other_columns, with_document
-from armature.llm.words import Words, text_chunks, window_hashes, word_spans
+from armature.llm.rows import broadcast_if_few, other_columns, with_document
+from armature.llm.words import Words, mix, text_chunks, window_hashes, word_spans
 from armature.session import ensure_checkpoint_dir
 
 WINDOW_WORDS = 35
@@ -42,6 +42,20 @@ def expand(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return np.arange(counts.sum()) + np.repeat(starts - before, counts)
 
 
+def spread_repeats(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Keys with which to look for equal ones elsewhere, and which rows are known to be repeated.
+
+    Of equal keys only the first is kept; the others, known to be repeated already,
+    get keys of their own, so that a very common key does not meet in one task.
+    """
+    _, first, place, count = np.unique(keys, return_index=True, return_inverse=True, return_counts=True)
+    known = count[place] > 1
+    others = known.copy()
+    others[first] = False
+    own = np.where(others, mix(keys + np.arange(len(keys), dtype=np.uint64) + np.uint64(1)), keys)
+    return own, known
+
+
 def _anchors(window: int):
     """Each anchor with the run of windows that name it."""
     anchor_words = min(ANCHOR_WORDS, window)
@@ -57,14 +71,16 @@ def _anchors(window: int):
             at = sliding_minimum(keys, window - anchor_words + 1)[starts] & np.uint64(0xFFFFFFFF) if len(starts) else starts
             first = np.flatnonzero(np.append(True, at[1:] != at[:-1])) if len(at) else np.zeros(0, int)
             text = np.repeat(np.arange(len(texts)), counts)[first]
+            anchors, known = spread_repeats(runs[at[first].astype(np.int64)])
             yield pa.RecordBatch.from_arrays(
                 [
-                    pa.array(runs[at[first].astype(np.int64)].view(np.int64)),
+                    pa.array(anchors.view(np.int64)),
+                    pa.array(known),
                     batch.column("doc_id").take(pa.array(text)),
                     pa.array((starts[first] - words.bounds[text]).astype(np.int32)),
                     pa.array(np.diff(first, append=len(at)).astype(np.int32)),
                 ],
-                ["anchor", "doc_id", "start", "windows"],
+                ["anchor", "known", "doc_id", "start", "windows"],
             )
 
     return find
@@ -93,13 +109,15 @@ def _window_rows(window: int):
             counts = counts.flatten().to_numpy()
             own = expand(starts.flatten().to_numpy().astype(np.int64), counts.astype(np.int64))
             text = np.repeat(text, counts)
+            keys, known = spread_repeats(hashes[own + words.bounds[text]])
             yield pa.RecordBatch.from_arrays(
                 [
-                    pa.array(hashes[own + words.bounds[text]].view(np.int64)),
+                    pa.array(keys.view(np.int64)),
+                    pa.array(known),
                     batch.column("doc_id").take(pa.array(text)),
                     pa.array(own.astype(np.int32)),
                 ],
-                ["window", "doc_id", "start"],
+                ["window", "known", "doc_id", "start"],
             )
 
     return hash_windows
@@ -124,22 +142,23 @@ def repeated_spans(documents: DataFrame, window: int = WINDOW_WORDS) -> DataFram
 
     # One of several equal texts stands for all of them: they are removed as a whole.
     by_anchor = Window.partitionBy("anchor").orderBy("doc_id")
-    anchors = documents.mapInArrow(_anchors(window), "anchor long, doc_id long, start int, windows int")
+    anchors = documents.mapInArrow(_anchors(window), "anchor long, known boolean, doc_id long, start int, windows int")
     several = (
-        anchors.select("doc_id", "start", "windows", F.lag("anchor").over(by_anchor).alias("a"), F.lead("anchor").over(by_anchor).alias("b"))
-        .where("a IS NOT NULL OR b IS NOT NULL")
+        anchors.select("doc_id", "start", "windows", "known", F.lag("anchor").over(by_anchor).alias("a"), F.lead("anchor").over(by_anchor).alias("b"))
+        .where("known OR a IS NOT NULL OR b IS NOT NULL")
         .join(copies.where("later").select("doc_id"), "doc_id", "left_anti")
         .groupBy("doc_id").agg(F.collect_list(F.struct("start", "windows")).alias("runs"))
         .select("doc_id", F.col("runs.start").alias("starts"), F.col("runs.windows").alias("windows"))
         .checkpoint()
     )
-    windows = _with_lists(documents, several, "starts", "inner").mapInArrow(
-        _window_rows(window), "window long, doc_id long, start int"
+    concerned = documents.join(broadcast_if_few(several.select("doc_id")), "doc_id", "left_semi")
+    windows = concerned.join(several.hint("merge"), "doc_id").mapInArrow(
+        _window_rows(window), "window long, known boolean, doc_id long, start int"
     )
     by_window = Window.partitionBy("window").orderBy("doc_id")
     repeated = (
-        windows.select("doc_id", "start", F.lag("window").over(by_window).alias("a"), F.lead("window").over(by_window).alias("b"))
-        .where("a IS NOT NULL OR b IS NOT NULL")
+        windows.select("doc_id", "start", "known", F.lag("window").over(by_window).alias("a"), F.lead("window").over(by_window).alias("b"))
+        .where("known OR a IS NOT NULL OR b IS NOT NULL")
         .join(copies.where("earlier").select("doc_id"), "doc_id", "left_anti")
     )
     previous = F.lag("start").over(Window.partitionBy("doc_id").orderBy("start"))
