@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from armature.llm.words import text_chunks
 
-CACHED_WORDS = 400_000
+CACHED_WORDS = 1_200_000
 NO_MERGE = np.iinfo(np.int64).max
 
 

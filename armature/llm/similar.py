@@ -154,10 +154,19 @@ def similar_groups(documents: DataFrame, width: int = 5, percent: int = 80) -> D
     )
     near = lambda n, m: 100 * F.least(n, m) >= percent * F.greatest(n, m)
 
-    # First compare each set with the smallest id that shares a shingle: this joins most groups.
-    tried = shared.where(near("n", "head_n")).select(F.col("head").alias("a"), F.col("node").alias("b")).distinct()
-    links = verified(documents, tried, width, percent).checkpoint()
-    found = connected_components(links)
+    # First compare each set with one set that shares a shingle, in a few rounds: this joins most groups.
+    proposed = shared.where(near("n", "head_n")).select(F.col("head").alias("a"), F.col("node").alias("b")).distinct().checkpoint()
+    tried = links = found = None
+    for choose in (F.min, F.max, lambda a: F.min_by(a, F.xxhash64(a))):
+        left = proposed
+        if found is not None:
+            component = found.toDF("a", "a_component").join(proposed, "a", "right").join(found.toDF("b", "b_component"), "b", "left")
+            apart = F.coalesce("a_component", "a") != F.coalesce("b_component", "b")
+            left = component.where(apart).select("a", "b").join(tried, ["a", "b"], "left_anti")
+        pairs = left.groupBy("b").agg(choose(F.col("a")).alias("a")).select("a", "b").checkpoint()
+        more = verified(documents, pairs, width, percent).checkpoint()
+        tried, links = (pairs, more) if found is None else (tried.union(pairs), links.union(more))
+        found = connected_components(links).checkpoint()
 
     # Then compare what still lies in different groups under one shingle.
     members = shared.select("shingle", "node", "n").union(shared.select("shingle", "head", "head_n").distinct())
@@ -175,7 +184,12 @@ def similar_groups(documents: DataFrame, width: int = 5, percent: int = 80) -> D
     right = members.select("shingle", F.col("component").alias("other"), F.col("node").alias("b"), F.col("n").alias("b_n"))
     rest = (
         meeting.join(left, ["shingle", "component"]).join(right, ["shingle", "other"])
-        .where(near("a_n", "b_n")).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+        .where(near("a_n", "b_n"))
+        .groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+        .agg(F.count("*").alias("shared"), F.max(F.col("a_n") + F.col("b_n")).alias("sum"), F.max(F.greatest("a_n", "b_n")).alias("most"))
+        # All shingles in which two sets could differ unseen lie behind the rare ones of one of them.
+        .where((100 + percent) * (F.col("shared") + F.ceil(percent * F.col("most") / 100) - 1) >= percent * F.col("sum"))
+        .select("a", "b")
         .join(tried, ["a", "b"], "left_anti")
     )
     more = verified(documents, rest, width, percent)
