@@ -12,24 +12,26 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _NUMERIC = r"^(BIGINT|INT|SMALLINT|TINYINT|DOUBLE|FLOAT|DECIMAL.*)$"
+_JSON_NUMBER = r"^\s*-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?\s*$"
+_MARK = "end of line"
 
 
 def parse_wrapped(line: Column) -> Column:
-    """The line parsed inside brackets, as a VARIANT array (NULL when invalid).
+    """The line and a closing mark, parsed as a VARIANT array (NULL when invalid).
 
-    ``try_parse_json`` alone stops after the first value and ignores what
-    follows; inside brackets trailing text makes the line invalid and a second
-    value shows up as a second element.
+    ``try_parse_json`` stops after the first value and ignores what follows. Only a
+    line that is one value leaves the mark as the second and last element.
     """
-    return F.try_parse_json(F.concat(F.lit("["), line, F.lit("]")))
+    return F.try_parse_json(F.concat(F.lit("["), line, F.lit(f',"{_MARK}"]')))
 
 
 def single_object(line: Column, wrapped: Column) -> Column:
     """The document when the line is exactly one JSON object, else NULL."""
     first = F.try_variant_get(wrapped, "$[0]", "variant")
-    second = F.try_variant_get(wrapped, "$[1]", "variant")
+    mark = F.try_variant_get(wrapped, "$[1]", "string")
+    third = F.try_variant_get(wrapped, "$[2]", "variant")
     is_object = line.rlike(r"^[ \t\r\n]*\{")
-    return F.when(is_object & first.isNotNull() & second.isNull(), first)
+    return F.when(is_object & first.isNotNull() & (mark == _MARK) & third.isNull(), first)
 
 
 def parse_document(line: Column) -> Column:
@@ -60,7 +62,8 @@ def as_number(data: Column, name: str) -> Column:
     """A number, or a string holding a number, as a double; anything else NULL."""
     v = field(data, name)
     from_number = F.try_variant_get(v, "$", "double")
-    from_text = F.try_variant_get(v, "$", "string").try_cast("double")
+    text = F.try_variant_get(v, "$", "string")
+    from_text = F.when(text.rlike(_JSON_NUMBER), text.try_cast("double"))
     t = json_type(v)
     x = F.when(is_number(v), from_number).when(t == "STRING", from_text)
     return F.when(~F.isnan(x) & (F.abs(x) != F.lit(float("inf"))), x)

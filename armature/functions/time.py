@@ -21,9 +21,9 @@ def utc_hour(ts: Column) -> Column:
 
 def epoch_seconds_date(seconds: Column) -> Column:
     """UTC date of a number of seconds since the epoch (fractions allowed)."""
-    return F.date_from_unix_date(F.floor(seconds / _DAY_SECONDS).cast("int"))
+    return F.date_from_unix_date(F.floor(seconds / _DAY_SECONDS).try_cast("int"))
 
 
 def shard_date(shard: Column) -> Column:
     """A ``yyyyMMdd`` shard name as a date; NULL when it is not a valid day."""
-    return F.to_date(shard, "yyyyMMdd")
+    return F.try_to_date(shard, "yyyyMMdd")

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from armature.schemas import UNIT, VARIANT
 
+BUCKETS = 1000
+
 # Cumulative probabilities of the Poisson(1) distribution for k = 0..9.
 POISSON_ONE_CDF = [
     0.36787944117144233,
@@ -37,50 +39,41 @@ def bootstrap_rate_difference(
     unit: str = UNIT,
     variant: str = VARIANT,
 ) -> DataFrame:
-    """Poisson bootstrap of rate(B) - rate(A) over visitor results.
+    """Poisson bootstrap of each arm's conversion rate minus the control arm's.
 
-    Each visitor-result row gets, in every replicate, a Poisson(1) weight
-    drawn from a hash of (row, replicate, seed), which resamples rows with
-    replacement without moving them: replicates are summed map-side into one
-    row per (replicate, variant) before any exchange. Replicate -1 has weight
-    1 everywhere and gives the point estimate in the same pass. Rows with
-    NULL ids are not visitors and are left out, as in the summary. Arms A and
-    B are the first and last variant in name order. Returns one row with both
-    rates, their difference and the percentile interval.
+    Visitors are hashed into a fixed number of buckets, so each costs the same
+    whatever the number of replicates, and a visitor of several arms stays
+    together. Every replicate gives each bucket a Poisson(1) weight, which
+    resamples the buckets with replacement. Rows with NULL ids are not visitors
+    and are left out. The control arm is the first variant in name order; each
+    other arm gives one row with both rates, their difference and the percentile
+    interval.
     """
-    counted = results.where(F.col(unit).isNotNull())
-    b = F.explode(F.sequence(F.lit(-1), F.lit(replicates - 1))).alias("_b")
-    draws = counted.select(F.col(unit), F.col(variant), F.col("is_converted").cast("long").alias("_c"), b)
-    h = F.xxhash64(F.col(unit), F.col(variant), F.col("_b"), F.lit(seed))
-    u = F.pmod(h, F.lit(1 << 53)).cast("double") / F.lit(float(1 << 53))
-    weight = F.when(F.col("_b") < 0, F.lit(1)).otherwise(_poisson_one(u))
-    per_rep = (
-        draws.withColumn("_w", weight)
-        .groupBy("_b", variant)
-        .agg(F.sum("_w").alias("_n"), F.sum(F.col("_w") * F.col("_c")).alias("_k"))
+    bucket = F.pmod(F.xxhash64(unit, F.lit(seed)), F.lit(BUCKETS))
+    counts = (
+        results.where(F.col(unit).isNotNull())
+        .groupBy(bucket.alias("bucket"), F.col(variant).alias("arm"))
+        .agg(F.count("*").alias("n"), F.sum(F.col("is_converted").cast("long")).alias("k"))
     )
-    # (replicates + 1) x variants rows from here on.
-    every = Window.partitionBy(F.lit(0))
-    with_arms = per_rep.withColumn("_arm_a", F.min(variant).over(every)).withColumn(
-        "_arm_b", F.max(variant).over(every)
+    # Replicate -1 weighs every bucket once and gives the point estimate.
+    draws = counts.withColumn("draw", F.explode(F.sequence(F.lit(-1), F.lit(replicates - 1))))
+    uniform = F.pmod(F.xxhash64("bucket", "draw", F.lit(seed)), F.lit(1 << 53)) / F.lit(float(1 << 53))
+    weight = F.when(F.col("draw") < 0, F.lit(1)).otherwise(_poisson_one(uniform))
+    rates = draws.groupBy("draw", "arm").agg(
+        F.try_divide(F.sum(weight * F.col("k")), F.sum(weight * F.col("n"))).alias("rate")
     )
-    rate = F.try_divide(F.col("_k").cast("double"), F.col("_n").cast("double"))
-    per_b = with_arms.groupBy("_b").agg(
-        F.first("_arm_a").alias("arm_a"),
-        F.first("_arm_b").alias("arm_b"),
-        F.max(F.when(F.col(variant) == F.col("_arm_a"), rate)).alias("_ra"),
-        F.max(F.when(F.col(variant) == F.col("_arm_b"), rate)).alias("_rb"),
-    ).withColumn("_d", F.col("_rb") - F.col("_ra"))
+    first = F.min("arm").over(Window.partitionBy("draw"))
+    control = F.max(F.when(F.col("arm") == F.col("arm_a"), F.col("rate"))).over(Window.partitionBy("draw"))
+    pairs = rates.withColumn("arm_a", first).withColumn("control", control).where("arm <> arm_a")
+    difference = F.col("rate") - F.col("control")
+    estimate, replicate = F.col("draw") < 0, F.col("draw") >= 0
     tail = (1.0 - confidence) / 2.0
-    replicate = F.col("_b") >= 0
-    return per_b.agg(
-        F.first("arm_a").alias("arm_a"),
-        F.first("arm_b").alias("arm_b"),
-        F.max(F.when(~replicate, F.col("_ra"))).alias("rate_a"),
-        F.max(F.when(~replicate, F.col("_rb"))).alias("rate_b"),
-        F.max(F.when(~replicate, F.col("_d"))).alias("rate_difference"),
-        F.percentile(F.when(replicate, F.col("_d")), F.lit(tail)).alias("ci_lower"),
-        F.percentile(F.when(replicate, F.col("_d")), F.lit(1.0 - tail)).alias("ci_upper"),
-        F.count(F.when(replicate, F.col("_d"))).alias("replicates"),
+    return pairs.groupBy("arm_a", F.col("arm").alias("arm_b")).agg(
+        F.max(F.when(estimate, F.col("control"))).alias("rate_a"),
+        F.max(F.when(estimate, F.col("rate"))).alias("rate_b"),
+        F.max(F.when(estimate, difference)).alias("rate_difference"),
+        F.percentile(F.when(replicate, difference), F.lit(tail)).alias("ci_lower"),
+        F.percentile(F.when(replicate, difference), F.lit(1.0 - tail)).alias("ci_upper"),
+        F.count(F.when(replicate, difference)).alias("replicates"),
         F.lit(confidence).alias("confidence"),
     )

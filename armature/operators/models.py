@@ -71,11 +71,12 @@ def tag_classifier_report(reviews: DataFrame) -> DataFrame:
 def rating_model_report(reviews: DataFrame) -> DataFrame:
     """Predict star ratings from comment text and variant; held-out accuracy and MAE.
 
+    Ratings other than 1 to 5 are left out.
     The baseline predicts the most frequent training rating.
     """
     usable = reviews.select(
         "comment_text", F.coalesce("test_version", F.lit("(none)")).alias("variant"), "star_rating"
-    ).where(F.col("comment_text").isNotNull() & F.col("star_rating").isNotNull())
+    ).where(F.col("comment_text").isNotNull() & F.col("star_rating").isin(1, 2, 3, 4, 5))
     usable = usable.withColumn("label", F.col("star_rating").cast("double"))
     train, test = split(usable, ["comment_text"])
     stages = _text_stages() + [

@@ -94,3 +94,16 @@ def test_deduplicate_keeps_first_copy(lines):
 def test_rating_test_has_dof(lines):
     (r,) = fb.rating_chi_squared(_parsed(lines)).collect()
     assert r["reviews"] == 4 and r["dof"] == 2
+
+
+def test_only_lines_of_one_object_are_documents(spark):
+    from pyspark.sql import functions as F
+
+    from armature.functions.documents import as_number, parse_document
+
+    # Lines made up for the test, some deliberately malformed.
+    lines = ['{"a":1}', '{"a":1}]', '{"a":1}] x', '{"a":1},{"a":2}', '{"a":1', '[1]', '{"a":"4d"}', '{"a":"0x1p3"}', '{"a":"4.5"}']
+    rows = spark.createDataFrame([(i, x) for i, x in enumerate(lines)], "i int, line string").withColumn("d", parse_document(F.col("line")))
+    got = {r.i: (r.valid, r.a) for r in rows.select("i", F.col("d").isNotNull().alias("valid"), as_number(F.col("d"), "a").alias("a")).collect()}
+    assert [got[i][0] for i in range(9)] == [True, False, False, False, False, False, True, True, True]
+    assert [got[i][1] for i in (0, 6, 7, 8)] == [1.0, None, None, 4.5]
