@@ -3,9 +3,10 @@
 The join is a sparse product of the document by shingle matrix with itself, done
 in blocks. Equal sets count as one row of the matrix. Two sets can only be similar
 enough if they share one of their rarest shingles, so only those are matched to
-propose pairs. Each block holds one document's set and the sets it may be linked
-with; overlaps are accumulated over the block and pairs below the bound that
-follows from the two sizes are discarded.
+propose pairs. Each block holds one document's set, the head, and the sets it may be
+linked with; overlaps are accumulated over the block and pairs below the bound that
+follows from the two sizes are discarded. Near copies of one text are told apart by
+their differences from the head, which few of them share.
 """
 
 from __future__ import annotations
@@ -26,6 +27,7 @@ from armature.session import ensure_checkpoint_dir
 COMMON_SHINGLES = 200_000
 LEAST_COMMON = 20
 BLOCK_DOCUMENTS = 500
+HEADS = 3
 
 
 def shingle_sets(texts: list[bytes], width: int, common: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -101,8 +103,14 @@ def describe_sets(documents: DataFrame, width: int, percent: int, common: np.nda
     return documents.select("doc_id", "text").mapInArrow(describe, schema)
 
 
-def verified(documents: DataFrame, pairs: DataFrame, width: int, percent: int) -> DataFrame:
-    """The pairs (a, b) of document ids whose sets are similar enough."""
+def compared(documents: DataFrame, pairs: DataFrame, width: int, percent: int) -> DataFrame:
+    """The pairs (a, b) of document ids whose sets are close.
+
+    ``linked`` marks those that share at least ``percent`` percent of their union.
+    ``difference`` lists the shingles that only one of both holds; ``a_n`` and
+    ``b_n`` are the sizes. A set that is not close to a can't be linked with any
+    set that is linked with a.
+    """
     blocks = F.ceil(F.count("*") / BLOCK_DOCUMENTS).cast("int")
     pairs = pairs.join(pairs.groupBy("a").agg(blocks.alias("blocks")), "a")
     members = pairs.select("a", F.pmod(F.xxhash64("b"), F.col("blocks")).cast("int").alias("block"), "b")
@@ -121,16 +129,50 @@ def verified(documents: DataFrame, pairs: DataFrame, width: int, percent: int) -
     sets = documents.select("doc_id", "text").join(needed, "doc_id", "left_semi").mapInArrow(to_sets, "b long, shingles binary")
 
     def multiply(block: pd.DataFrame) -> pd.DataFrame:
+        block = block.drop_duplicates("b", ignore_index=True)
         rows = [np.frombuffer(x, np.uint64) for x in block["shingles"]]
         head = rows[int(np.flatnonzero(block["a"] == block["b"])[0])]
         sizes = np.fromiter(map(len, rows), np.int64, len(rows))
         entries = np.concatenate(rows)
         hit = head[np.minimum(np.searchsorted(head, entries), len(head) - 1)] == entries
         overlap = np.bincount(np.repeat(np.arange(len(rows)), sizes), hit, len(rows)).astype(np.int64)
-        linked = (100 * overlap >= percent * (sizes + len(head) - overlap)) & (block["a"] != block["b"]).to_numpy()
-        return block.loc[linked, ["a", "b"]]
+        both = sizes + len(head)
+        close = (percent * (both - 2 * overlap) <= (100 - percent) * both) & (block["a"] != block["b"]).to_numpy()
+        found = block.loc[close, ["a", "b"]]
+        found["a_n"], found["b_n"] = len(head), sizes[close]
+        found["linked"] = (100 * overlap >= percent * (both - overlap))[close]
+        differences = [np.setxor1d(head, rows[i], assume_unique=True).view(np.int64) for i in np.flatnonzero(close)]
+        found["difference"] = pd.Series(differences, found.index, object)
+        return found
+
+    schema = "a long, b long, a_n long, b_n long, linked boolean, difference array<long>"
+    return members.join(sets, "b").groupBy("a", "block").applyInPandas(multiply, schema)
 
-    return members.join(sets, "b").groupBy("a", "block").applyInPandas(multiply, "a long, b long")
+
+def pairs_around_heads(close: DataFrame, percent: int) -> DataFrame:
+    """Pairs of sets close to the same head that may be linked though one is not linked with the head.
+
+    Such sets differ from the head in part by the same shingles. How many they must
+    have in common follows from the sizes, so only each set's rarest differences are matched.
+    """
+    more, less = 100 + percent, 100 - percent
+    excess = more * F.size("difference") - less * F.col("b_n")
+    head = less * F.col("a_n")
+    apart = close.where("NOT linked").select("a").distinct()
+    sets = close.join(apart, "a", "left_semi").select(
+        "a", "b", "linked", "difference",
+        (F.size("difference") - F.floor((excess + head) / (2 * more))).alias("kept"),
+        (F.size("difference") - F.ceil((excess - head) / (2 * more)) + 1).alias("kept_apart"),
+    )
+    entries = sets.select("a", "b", "linked", "kept", "kept_apart", F.explode("difference").alias("shingle"))
+    common = entries.groupBy("a", "shingle").agg(F.count("*").alias("k"))
+    place = F.row_number().over(Window.partitionBy("a", "b").orderBy("k", "shingle"))
+    placed = entries.join(common, ["a", "shingle"]).withColumn("place", place).where("k > 1").checkpoint()
+    left = placed.where("NOT linked AND place <= kept_apart").select("a", "shingle", F.col("b").alias("x"))
+    right = placed.where("place <= kept").select("a", "shingle", F.col("b").alias("y"))
+    return left.join(right, ["a", "shingle"]).where("x <> y").select(
+        F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")
+    ).distinct()
 
 
 def similar_groups(documents: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -146,54 +188,39 @@ def similar_groups(documents: DataFrame, width: int = 5, percent: int = 80) -> D
     nodes = sets.where("n_shingles > 0").groupBy("set_hash", "n_shingles").agg(
         F.min("doc_id").alias("node"), F.min_by("rare", "doc_id").alias("rare")
     )
-    by_shingle = Window.partitionBy("shingle").orderBy("node")
-    shared = (
-        nodes.select("node", F.col("n_shingles").alias("n"), F.explode("rare").alias("shingle"))
-        .select("shingle", "node", "n", F.first("node").over(by_shingle).alias("head"), F.first("n").over(by_shingle).alias("head_n"))
-        .where("node <> head").checkpoint()
-    )
-    near = lambda n, m: 100 * F.least(n, m) >= percent * F.greatest(n, m)
-
-    # First compare each set with one set that shares a shingle, in a few rounds: this joins most groups.
-    proposed = shared.where(near("n", "head_n")).select(F.col("head").alias("a"), F.col("node").alias("b")).distinct().checkpoint()
-    tried = links = found = None
-    for choose in (F.min, F.max, lambda a: F.min_by(a, F.xxhash64(a))):
-        left = proposed
-        if found is not None:
-            component = found.toDF("a", "a_component").join(proposed, "a", "right").join(found.toDF("b", "b_component"), "b", "left")
-            apart = F.coalesce("a_component", "a") != F.coalesce("b_component", "b")
-            left = component.where(apart).select("a", "b").join(tried, ["a", "b"], "left_anti")
-        pairs = left.groupBy("b").agg(choose(F.col("a")).alias("a")).select("a", "b").checkpoint()
-        more = verified(documents, pairs, width, percent).checkpoint()
-        tried, links = (pairs, more) if found is None else (tried.union(pairs), links.union(more))
-        found = connected_components(links).checkpoint()
-
-    # Then compare what still lies in different groups under one shingle.
-    members = shared.select("shingle", "node", "n").union(shared.select("shingle", "head", "head_n").distinct())
-    members = members.join(found, "node", "left").select("shingle", "node", "n", F.coalesce("component", "node").alias("component"))
-    mixed = members.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
-    members = members.join(mixed.select("shingle"), "shingle").checkpoint()
-    groups = members.groupBy("shingle", "component").agg(F.min("n").alias("least"), F.max("n").alias("most"))
-    other = groups.toDF("shingle", "other", "other_least", "other_most")
-    meeting = groups.join(other, "shingle").where(
-        (F.col("component") < F.col("other"))
-        & (100 * F.col("most") >= percent * F.col("other_least"))
-        & (100 * F.col("other_most") >= percent * F.col("least"))
-    ).select("shingle", "component", "other")
-    left = members.select("shingle", "component", F.col("node").alias("a"), F.col("n").alias("a_n"))
-    right = members.select("shingle", F.col("component").alias("other"), F.col("node").alias("b"), F.col("n").alias("b_n"))
-    rest = (
-        meeting.join(left, ["shingle", "component"]).join(right, ["shingle", "other"])
-        .where(near("a_n", "b_n"))
-        .groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-        .agg(F.count("*").alias("shared"), F.max(F.col("a_n") + F.col("b_n")).alias("sum"), F.max(F.greatest("a_n", "b_n")).alias("most"))
-        # All shingles in which two sets could differ unseen lie behind the rare ones of one of them.
-        .where((100 + percent) * (F.col("shared") + F.ceil(percent * F.col("most") / 100) - 1) >= percent * F.col("sum"))
-        .select("a", "b")
-        .join(tried, ["a", "b"], "left_anti")
-    )
-    more = verified(documents, rest, width, percent)
-    component = connected_components(links.union(more))
+    entries = nodes.select("node", F.col("n_shingles").alias("n"), F.size("rare").alias("n_rare"), F.explode("rare").alias("shingle"))
+    repeated = entries.groupBy("shingle").agg(F.count("*").alias("k")).where("k > 1").select("shingle")
+    shared = entries.join(repeated, "shingle").checkpoint()
+    # The set with the fewest shingles of its own is the likeliest origin of the others.
+    own = shared.groupBy("node").agg((F.first("n_rare") - F.count("*")).alias("own"))
+    rows = shared.join(own, "node").select("shingle", "node", "n", "own", F.lit(True).alias("far"))
+
+    # Compare all sets under a shingle with one head. Those far from it go on to the next head.
+    links = proposed = None
+    for _ in range(HEADS):
+        head = rows.where("far").groupBy("shingle").agg(F.min(F.struct("own", "node", "n")).alias("head"))
+        rows = rows.join(head, "shingle").select("shingle", "node", "n", "own", F.col("head.node").alias("a"), F.col("head.n").alias("a_n"))
+        rows = rows.where("node <> a").checkpoint()
+        sizes_close = percent * F.abs(F.col("n") - F.col("a_n")) <= (100 - percent) * (F.col("n") + F.col("a_n"))
+        pairs = rows.where(sizes_close).select("a", F.col("node").alias("b")).distinct()
+        close = compared(documents, pairs, width, percent).checkpoint()
+        more, around = close.where("linked").select("a", "b"), pairs_around_heads(close, percent)
+        links, proposed = (more, around) if links is None else (links.union(more), proposed.union(around))
+        rows = (
+            rows.join(close.select("a", F.col("b").alias("node"), "linked"), ["a", "node"], "left")
+            .where("linked IS NULL OR NOT linked").select("shingle", "node", "n", "own", F.col("linked").isNull().alias("far"))
+        )
+        open_shingles = rows.groupBy("shingle").agg(F.count("*").alias("k"), F.max("far").alias("far")).where("k > 1 AND far")
+        rows = rows.join(open_shingles.select("shingle"), "shingle").checkpoint()
+
+    # The few that are far from all heads are matched with each other.
+    left = rows.where("far").select("shingle", F.col("node").alias("a"), F.col("n").alias("a_n"))
+    right = rows.select("shingle", F.col("node").alias("b"), F.col("n").alias("b_n"))
+    rest = left.join(right, "shingle").where(
+        (F.col("a") != F.col("b")) & (100 * F.least("a_n", "b_n") >= percent * F.greatest("a_n", "b_n"))
+    ).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    more = compared(documents, proposed.union(rest).distinct().checkpoint(), width, percent)
+    component = connected_components(links.union(more.where("linked").select("a", "b")))
 
     same = nodes.select("set_hash", "n_shingles", "node")
     return (
