@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from armature.schemas import CONVERSION, EXPOSURE, UNIT, VARIANT
 
 QUANTILE_ACCURACY = 10000
+CLICK_PARTS = 16
 
 
 def time_to_convert(
@@ -22,9 +23,9 @@ def time_to_convert(
 
     Exposure is the earliest variant page view of the pair; conversion the
     earliest variant purchase click of the visitor at or after it. Exposures
-    are few per visitor (one per variant), so the click side drives the join:
-    clicks are deduplicated first, and adaptive execution splits the
-    partition of a visitor with a very large number of clicks. Rounding is
+    are few per visitor (one per variant), so they are repeated for each of a
+    fixed number of parts over which a visitor's distinct clicks are spread:
+    no task meets all clicks of a very busy visitor. Rounding is
     exact: the difference in microseconds is rounded to centiseconds in
     integer arithmetic, halves away from zero.
     """
@@ -33,15 +34,19 @@ def time_to_convert(
         with_variant.where(F.col("event_name") == F.lit(exposure))
         .groupBy(unit, variant)
         .agg(F.min(ts).alias("_exposed_at"))
+        .withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(CLICK_PARTS - 1))))
     )
     clicks = (
         with_variant.where(F.col("event_name") == F.lit(conversion))
         .select(F.col(unit), F.col(ts).alias("_clicked_at"))
         .distinct()
+        .withColumn("_part", F.pmod(F.xxhash64("_clicked_at"), F.lit(CLICK_PARTS)).cast("int"))
     )
     matched = (
-        views.join(clicks, unit)
+        views.join(clicks, [unit, "_part"])
         .where(F.col("_clicked_at") >= F.col("_exposed_at"))
+        .groupBy(unit, "_part", variant, "_exposed_at")
+        .agg(F.min("_clicked_at").alias("_clicked_at"))
         .groupBy(unit, variant, "_exposed_at")
         .agg(F.min("_clicked_at").alias("_converted_at"))
     )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from armature.functions.time import utc_date
 from armature.operators import conversion as conv
-from armature.operators import stats
+from armature.operators import segments, stats
 from armature.operators.events import extract_experiment_events, lookup_params
 from armature.plans import inputs
 from armature.schemas import RAW_EVENTS, UNIT, VARIANT, check_schema
@@ -117,6 +117,17 @@ def conversion_by_device(spark: SparkSession, root: str) -> DataFrame:
     return conv.conversion_summary(results, by=["device_category"])
 
 
+def segment_rate_difference(spark: SparkSession, root: str, control: str = "Version A") -> DataFrame:
+    """Rate differences from the control arm per device, system, browser and country, largest first in rank."""
+    dimensions = {
+        "device_category": F.col("device.category"),
+        "operating_system": F.col("device.operating_system"),
+        "browser": F.col("device.browser"),
+        "country": F.col("geo.country"),
+    }
+    return segments.segment_rate_difference(_events_with_variant(spark, root), dimensions, control)
+
+
 def significance_by_device(spark: SparkSession, root: str) -> DataFrame:
     """Significance report computed separately within each device category."""
     results = conv.label_conversions_by_segment(

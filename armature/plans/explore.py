@@ -113,13 +113,8 @@ def validate_raw_events(spark: SparkSession, root: str, warehouse: Warehouse | N
     """
     wh = inputs.warehouse_for(spark, "validate_raw_events", warehouse)
     raw = inputs.web_events(spark, root)
-    checked = quality.raw_event_violations(raw, inputs.arms(spark, root)).persist()
-    try:
-        quarantine = quality.quarantine_rows(
-            checked, ["event_date", "event_timestamp", "event_name", "user_pseudo_id"]
-        )
-        stored = materialize(quarantine, wh, QUARANTINE_TABLE)
-        materialize(quality.clean_rows(checked), wh, VALIDATED_TABLE)
-    finally:
-        checked.unpersist()
+    checked = quality.raw_event_violations(raw, inputs.arms(spark, root))
+    quarantine = quality.quarantine_rows(checked, ["event_date", "event_timestamp", "event_name", "user_pseudo_id"])
+    stored = materialize(quarantine, wh, QUARANTINE_TABLE)
+    materialize(quality.clean_rows(checked), wh, VALIDATED_TABLE)
     return stored
