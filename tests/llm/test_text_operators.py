@@ -42,9 +42,10 @@ def test_repeated_passages(texts):
         assert words(row.kept) == [x for i, x in enumerate(own) if i not in gone]
 
 
-def test_similar_documents(texts):
+def similar_by_loops(given):
+    """Set size and smallest linked id of each text, every pair compared."""
     sets, parent = {}, {}
-    for i, text in enumerate(TEXTS):
+    for i, text in enumerate(given):
         own = words(re.sub("[A-Z]", lambda x: x[0].lower(), text or ""))
         sets[i] = {tuple(own[k : k + 4]) for k in range(max(1, len(own) - 3))} if own else set()
         parent[i] = i
@@ -52,8 +53,28 @@ def test_similar_documents(texts):
             if 100 * len(sets[i] & sets[j]) >= 85 * len(sets[i] | sets[j]) > 0:
                 low, high = sorted((parent[i], parent[j]))
                 parent = {k: low if x == high else x for k, x in parent.items()}
+    return {i: (len(sets[i]), parent[i]) for i in sets}
+
+
+def test_similar_documents(texts):
     got = {r.doc_id: (r.n_shingles, r.component_id) for r in similar.similar_groups(texts, 4, 85).collect()}
-    assert got == {i: (len(sets[i]), parent[i]) for i in sets}
+    assert got == similar_by_loops(TEXTS)
+
+
+def test_near_copies_that_are_only_partly_linked(spark):
+    random, given = np.random.default_rng(5), []
+    for family in range(4):
+        origin = [f"w{family}x{i}" for i in range(60 + 30 * family)]
+        for _ in range(60):
+            copy = list(origin)
+            for place in random.choice(12, random.integers(1, 5), replace=False) * 5:
+                copy[place] = random.choice(["", "new", "other words", f"own{len(given)}"])
+            given.append(" ".join(copy[: len(copy) - random.integers(0, 12)]))
+    documents = spark.createDataFrame(list(enumerate(given)), "doc_id long, text string")
+    wanted = similar_by_loops(given)
+    assert 8 < len({x for _, x in wanted.values()}) < len(given)
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in similar.similar_groups(documents, 4, 85).collect()}
+    assert got == wanted
 
 
 def test_quality_counts(spark, texts):
