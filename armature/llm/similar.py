@@ -219,7 +219,17 @@ def similar_groups(documents: DataFrame, width: int = 5, percent: int = 80) -> D
     rest = left.join(right, "shingle").where(
         (F.col("a") != F.col("b")) & (100 * F.least("a_n", "b_n") >= percent * F.greatest("a_n", "b_n"))
     ).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    more = compared(documents, proposed.union(rest).distinct().checkpoint(), width, percent)
+    pairs = proposed.union(rest).distinct().checkpoint()
+    likely = (
+        pairs.join(shared.select(F.col("node").alias("a"), F.col("n").alias("a_n"), "shingle"), "a")
+        .join(shared.select(F.col("node").alias("b"), F.col("n").alias("b_n"), "shingle"), ["b", "shingle"])
+        .groupBy("a", "b")
+        .agg(F.count("*").alias("both"), F.max(F.col("a_n") + F.col("b_n")).alias("sum"), F.max(F.greatest("a_n", "b_n")).alias("most"))
+        # What two sets share besides their rare shingles lies behind the rare ones of one of them.
+        .where((100 + percent) * (F.col("both") + F.ceil(percent * F.col("most") / 100) - 1) >= percent * F.col("sum"))
+        .select("a", "b").checkpoint()
+    )
+    more = compared(documents, likely, width, percent)
     component = connected_components(links.union(more.where("linked").select("a", "b")))
 
     same = nodes.select("set_hash", "n_shingles", "node")
