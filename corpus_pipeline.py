@@ -27,9 +27,19 @@ def drop_poor_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def drop_similar_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document, that with the smallest id, of each group of similar ones."""
+    """One document, that with the smallest id, of each group of similar ones.
+
+    A row given several times is kept once, as later stages would take its copies
+    for repeated text and cut all of them.
+    """
     others = similar_groups(docs).where("component_id <> doc_id").select("doc_id").checkpoint()
-    return docs.join(broadcast_if_few(others), "doc_id", "left_anti").select(*docs.columns)
+    kept = docs.join(broadcast_if_few(others), "doc_id", "left_anti").select(*docs.columns)
+    repeated = kept.groupBy("doc_id").agg(F.count("*").alias("n")).where("n > 1").select("doc_id").checkpoint()
+    if repeated.isEmpty():
+        return kept
+    repeated = broadcast_if_few(repeated)
+    once = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+    return kept.join(repeated, "doc_id", "left_anti").unionByName(once).select(*docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

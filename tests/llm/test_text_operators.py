@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from armature.llm import attention, bpe, grades, language, packing, quality, repeats, similar, surrogates
 
 #: Made-up texts: empty, NULL, repeated, very long, odd white space, no letters.
@@ -77,6 +78,15 @@ def test_near_copies_that_are_only_partly_linked(spark):
     assert got == wanted
 
 
+def test_documents_loaded_twice_keep_one_copy(spark):
+    given = [(i, " ".join(f"w{i}x{k}" for k in range(50))) for i in range(4)]
+    rows = [*given, *given[:2], given[0], (9, given[1][1])]
+    docs = spark.createDataFrame([(i, x, len(x)) for i, x in rows], "doc_id long, text string, n_chars long")
+    left = corpus_pipeline.drop_similar_documents(spark, docs, "").checkpoint()
+    kept = corpus_pipeline.cut_repeated_passages(spark, left, "").orderBy("doc_id").collect()
+    assert [(r.doc_id, r.text) for r in kept] == given
+
+
 def test_quality_counts(spark, texts):
     rows = {r.doc_id: r for r in quality.quality_rules(texts, spark.createDataFrame([(5,), (None,)], "doc_id long")).collect()}
     for i, text in enumerate(TEXTS):
