@@ -46,8 +46,10 @@ class SortedLines:
     def search(self, query: np.ndarray, wanted: int) -> tuple[np.ndarray, np.ndarray]:
         """Rows that collided often enough, with their cosines, once the search may stop.
 
-        It stops when ``wanted`` verified rows are nearer than the window reaches, or
-        when the windows cover every row, so that no row is out of reach.
+        It stops when ``wanted`` verified rows are nearer than the previous windows
+        reached, or when every row is verified. A row at the very edge of a window's
+        reach collides on enough lines only half the time; one step later hardly any
+        such row is missed.
         """
         count, lines = len(self.vectors), len(self.sorted)
         centre = self._project(query[None])[0]
@@ -67,7 +69,7 @@ class SortedLines:
             rows = np.concatenate([rows, new])
             scores = np.concatenate([scores, cosines(query, self.vectors[new])])
             # Unit vectors at distance r have the cosine 1 - r * r / 2.
-            if (scores >= 1 - reach * reach / 2).sum() >= wanted or len(rows) == count:
+            if (scores >= 1 - (reach / WIDENING) ** 2 / 2).sum() >= wanted or len(rows) == count:
                 return rows, scores
             reach *= WIDENING
 
