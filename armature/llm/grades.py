@@ -21,7 +21,8 @@ from armature.llm.words import Words, text_chunks
 RATED_ROWS = 12_000
 LEAST_DOCUMENTS = 5
 PENALTY = 6e-4
-LEAST_CHANCE = 0.4
+#: Keeps most clean texts and rejects most others; lower values let many toxic texts through.
+LEAST_CHANCE = 0.8
 
 
 @dataclass
@@ -129,7 +130,7 @@ def train(documents: DataFrame, ratings: DataFrame, rated_rows: int = RATED_ROWS
 def grade(spark: SparkSession, documents: DataFrame, model: GradeModel | None) -> DataFrame:
     """doc_id, expected_grade, the chances of each grade or better, and ``selected``.
 
-    ``selected`` marks texts whose chance of the best grade is at least 0.4.
+    ``selected`` marks texts whose chance of the best grade is at least 0.8.
     A NULL text counts as empty. Without a model every text has grade 0, no
     chances, and is not selected. Repeated rows are each graded.
     """

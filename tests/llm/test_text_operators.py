@@ -141,6 +141,15 @@ def test_grades_follow_words(spark):
     assert all(round(r.expected_grade) == r.doc_id % 3 for r in found)
 
 
+def test_doubtful_texts_are_not_selected(spark):
+    # One word whose presence leaves a chance of 0.6, one that leaves 0.9.
+    known = grades.Words([b"doubtful", b"clean"], fold_case=False).hashes
+    order = np.argsort(known)
+    model = grades.GradeModel(known[order], np.log([0.6 / 0.4, 0.9 / 0.1])[order], np.zeros(1))
+    frame = spark.createDataFrame([(1, "doubtful"), (2, "clean")], "doc_id long, text string")
+    assert {r.doc_id: r.selected for r in grades.grade(spark, frame, model).collect()} == {1: False, 2: True}
+
+
 def test_surrogates_keep_form_and_identity():
     # Personal data made up for the test.
     text = "ann.07@mail.example.com ANN.07@mail.example.com bob.08@mail.example.com 4111 1111 1111 1111 +1 (017) 555-7713 97.51.17.173 4.0. Mr Smith met Mrs Jones; Mr Smith left"
