@@ -4,7 +4,7 @@ Characters are shuffled by a keyed permutation within their own kind (digit,
 letter of a script), so punctuation, length, letter case and script stay and two
 different values of one form can never get the same surrogate. The same value
 gets the same surrogate everywhere, in any letter case. Names are drawn from
-lists by script and gender instead.
+lists by script and gender instead; other, far longer lists serve to find them.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from collections.abc import Iterable, Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from armature.llm import names as known
 from armature.llm.rows import other_columns, with_document
 from armature.llm.words import text_chunks
 
@@ -51,11 +52,19 @@ SURNAME_PARTS = {
     "cyrillic": (["Бел", "Волк", "Гор", "Зим", "Лебед", "Мороз", "Орл", "Сокол"], ["ин", "ов", "овский", "енко"]),
 }
 GENDER = {x: g for g, titles in TITLES.items() for x in titles}
-GENDER |= {x: g for names in GIVEN_NAMES.values() for g, own in names.items() for x in own}
+TITLE_WORDS = frozenset(GENDER)
+FIRST_NAMES = {x: "f" for x in known.FEMALE + known.CYRILLIC_FEMALE} | {x: "m" for x in known.MALE + known.CYRILLIC_MALE}
+GENDER |= FIRST_NAMES
+DOUBTFUL = frozenset(known.DOUBTFUL)
+SURNAMES = frozenset(known.SURNAMES)
+ALL_SURNAMES = SURNAMES.union(known.COMMON_SURNAMES)
+OPENERS = frozenset(known.OPENERS)
 
 _word = r"[A-ZÀ-ÞА-Я][\w'’-]+"
 _titles = "|".join(x for own in TITLES.values() for x in own)
-_given = "|".join(x for names in GIVEN_NAMES.values() for own in names.values() for x in own)
+_introductions = "|".join(map(re.escape, known.INTRODUCTIONS))
+_between = r"(?:[A-ZÀ-ÞА-Я]\.|von|van|vom|zu|zur|der|den|de|du|del|la|le|di|da|dos|ter|bin|al)"
+CAPITALISED = re.compile(rf"\b{_word}(?: (?:{_between} ){{0,3}}{_word})+")
 #: Kind, characters of which a text must hold one for the pattern to be tried, and the pattern.
 PATTERNS = [
     ("email", "@", re.compile(r"[\w.%+-]+@[\w-]+(?:\.[\w-]+)*\.[^\W\d_]{2,}")),
@@ -66,8 +75,14 @@ PATTERNS = [
     ("ip", ".", re.compile(r"(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\w|\.\d)")),
     ("phone", "+", re.compile(r"(?<!\w)\+\d{1,3}(?:(?:\.\d{2,4}){2,4}|[ -]?(?:\(\d{1,4}\)[ -]?)?\d{2,4}(?:[ -]?\d{2,4}){1,4})(?!\w|\.\d)")),
     ("phone", "0123456789", re.compile(r"(?<![\w+.-])(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?![\w-])")),
+    # National numbers: two digits at a time; an area code with a leading zero; nine digits in groups; a leading 8.
+    ("phone", "0", re.compile(r"(?<![\w+.,/-])0[1-9](?:(?: \d\d){4}|(?:\.\d\d){4}|(?:-\d\d){4}|\d{8,10})(?![\w-]|[.,]\d)")),
+    ("phone", "0", re.compile(r"(?<![\w+.,/-])(?=\(?0(?:[ ()/-]{0,3}\d){7,12}(?![\w-]))(?:\(0[1-9]\d{1,4}\) ?|0[1-9]\d{1,4}(?: ?[/-] ?| ))\d{2,9}(?:[ -]\d{1,6}){0,4}(?![\w-]|[.,]\d)")),
+    ("phone", "6789", re.compile(r"(?<![\w+.,/-])(?<!\d )[6-9]\d\d(?:(?: \d\d){3}|(?: \d{3}){2})(?! ?\d|[\w-]|[.,]\d)")),
+    ("phone", "8", re.compile(r"(?<![\w+.,/-])8[ -]?(?:\(\d{3}\)|\d{3})[ -]\d{3}[ -]\d\d[ -]\d\d(?![\w-]|[.,]\d)")),
     ("ssn", "-", re.compile(r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])")),
-    ("person", "", re.compile(rf"\b(?:(?:{_titles})\b\.? (?:{_word})(?: {_word})?|(?:{_given}) {_word})")),
+    ("person", "", re.compile(rf"\b(?:(?:{_titles})\b\.? (?:{_word})(?: {_word})?)")),
+    ("person", known.INTRODUCTIONS, re.compile(rf"(?:{_introductions})\s+({_word}(?: {_word}){{0,2}})")),
 ]
 
 
@@ -111,9 +126,8 @@ def surrogate(kind: str, value: str, key: str) -> str:
     if kind == "email":
         name, ending = value.rsplit(".", 1)
         return f"{disguise(name, key, kind)}.{ending}"
-    if kind == "phone" and value[0] == "+":
-        country = re.match(r"\+\d{1,3}(?=\D)|\+\d", value)[0]
-        return country + disguise(value[len(country) :], key, kind)
+    if kind == "phone" and (prefix := re.match(r"\+\d{1,3}(?=\D)|\+\d|\(?0\d", value)):
+        return prefix[0] + disguise(value[prefix.end() :], key, kind)
     if kind == "ip":
         octets = permute([int(x) for x in value.split(".")], 256, key, kind)
         return ".".join(map(str, octets))
@@ -137,11 +151,13 @@ class Names:
 
     def replace(self, value: str) -> str:
         words = value.split(" ")
-        gender = next((g for x in words if (g := GENDER.get(x.rstrip("."), ""))), "")
-        parts = [i for i, x in enumerate(words) if x.rstrip(".") not in GENDER or x in _given.split("|")]
+        gender = next((g for x in words if (g := GENDER.get(plain(x.rstrip(".")), ""))), "")
+        parts = [i for i, x in enumerate(words) if x.rstrip(".") not in TITLE_WORDS and x[:1].isupper() and x[-1] != "."]
         for i in parts:
-            first_name = i != parts[-1] or words[i] in GENDER
-            words[i] = self._name(words[i], GENDER.get(words[i], "") or gender if first_name else None)
+            name = plain(words[i])
+            first_name = i != parts[-1] or (name in FIRST_NAMES and len(parts) == 1)
+            new = self._name(name, GENDER.get(name, "") or gender if first_name else None)
+            words[i] = new if name == words[i] else new.upper()
         return " ".join(words)
 
     def _name(self, word: str, gender: str | None) -> str:
@@ -159,6 +175,38 @@ class Names:
         return self.given[word]
 
 
+def plain(word: str) -> str:
+    """A name with only its first letter large."""
+    return word.title() if word.isupper() else word
+
+
+def find_people(text: str) -> Iterator[tuple[int, int]]:
+    """Start and end of names without a title: a known first name and what follows, or a word before a known surname."""
+    for match in CAPITALISED.finditer(text):
+        words = match[0].split(" ")
+        names = [plain(re.sub(r"['’]s$", "", x)) for x in words]
+        starts = [match.start()]
+        for word in words:
+            starts.append(starts[-1] + len(word) + 1)
+        i = 0
+        while i < len(words) - 1:
+            first, last = names[i].split("-")[0], i + 1
+            while last < len(words) - 1 and (names[last] in FIRST_NAMES or names[last] in DOUBTFUL or words[last][0].islower() or words[last][-1] == "."):
+                last += 1
+            surname = names[last]
+            by_ending = surname.endswith(known.CYRILLIC_SURNAME_ENDINGS)
+            if first in DOUBTFUL:
+                found = surname in ALL_SURNAMES or by_ending
+            else:
+                found = first in FIRST_NAMES or (
+                    (surname in SURNAMES or by_ending) and words[i][0].isupper() and words[i][-1] != "." and names[i] not in OPENERS
+                )
+            if found and names[i] not in TITLE_WORDS:
+                yield starts[i], starts[last] + len(re.sub(r"['’]s$", "", words[last]))
+                i = last
+            i += 1
+
+
 def find_entities(text: str) -> list[tuple[int, int, str]]:
     """Start, end and kind of each entity, in order and without overlap."""
     found = []
@@ -167,11 +215,16 @@ def find_entities(text: str) -> list[tuple[int, int, str]]:
             for match in pattern.finditer(text):
                 start, end = match.span(pattern.groups)
                 found.append((start, order, end, kind))
+    found += [(start, len(PATTERNS), end, "person") for start, end in find_people(text)]
     entities, reached = [], 0
     for start, _, end, kind in sorted(found):
         if start >= reached:
             entities.append((start, end, kind))
             reached = end
+        elif kind == "person" == entities[-1][2] and end > reached:
+            # A title and the full name behind it are one person.
+            entities[-1] = (entities[-1][0], end, kind)
+            reached = end
     return entities
 
 

@@ -163,6 +163,29 @@ def test_surrogates_keep_form_and_identity():
     assert len({surrogates.disguise(f"{i:03d}", "key", "x") for i in range(1000)}) == 1000
 
 
+#: Names and numbers made up for the test.
+PEOPLE = """Emily Johnson|William Brown|Charlotte Evans|Priya Raman|Oluwaseun Adeyemi|Grace Miller|William H. Turner|Tyrone Jenkins|Siobhan Kelly
+Jean-Pierre Lemaire|Camille Roux|Amélie Chastain|Thibault de Villiers|Yann Le Goff|Jürgen Klinkhammer|Heike Schultheiss|Ludwig van Aken
+Lieselotte Zimmermann|Ayşe Yılmaz|Alejandro Ruiz|Lucía Montenegro|Íñigo Arrieta|Дмитрий Соколов|Татьяна Белова|Ахмед Гаджиев|EMMA WILSON
+Kwame Mensah|Hiroshi Tanaka|Xiomara Perez|Ethan Caldwell""".replace("\n", "|").split("|")
+PHONES = [
+    "06 12 34 56 78", "01.44.55.66.77", "0612345678", "030 12345678", "0171/1234567", "(089) 123456-78", "020 7946 0958", "612 34 56 78",
+    "912 345 678", "8 (495) 123-45-67", "(212) 555-0147",
+]
+
+
+def test_names_and_national_phone_numbers_are_found():
+    hidden = [x for x in PEOPLE if x not in surrogates.replace_entities(f"Yesterday the letter from {x} arrived.")[0]]
+    assert len(hidden) >= 0.75 * len(PEOPLE) and {"Emily Johnson", "William Brown"} <= set(hidden)
+    for phone in PHONES:
+        new, spans = surrogates.replace_entities(f"Call {phone}, please.")
+        assert [new[a:b] for a, b, _ in spans] == [new[5:-9]] and spans[0][2] == "phone" and phone not in new
+    assert "Xolani Zubu" not in surrogates.replace_entities("Hello, my name is Xolani Zubu.")[0]
+    assert "Johnson" not in surrogates.replace_entities("We thank Dr. Emily Rose Johnson.")[0]
+    plain = "The White House in New York, on 01-02-2024 10:30. Mark Two costs 0.12345678 or 1 612 345 678. Will The King go? May Day"
+    assert surrogates.replace_entities(plain) == (plain, [])
+
+
 def test_text_scores(spark, texts):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     learned = texts.where("doc_id < 8")
