@@ -11,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from armature.llm.rows import broadcast_if_few
+
 BUCKETS = 1 << 14
-TRUSTED_ROWS = 20_000
 LEAST_SCORE = -0.1
 LEAST_WORDS = 20
 REPEAT_WINDOW = 8
@@ -85,21 +86,16 @@ def repeated_lines(text: Column) -> Column:
     return F.coalesce(let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))), F.lit(0)).cast("long")
 
 
-def log_ratios(documents: DataFrame, trusted: DataFrame, trusted_rows: int = TRUSTED_ROWS) -> Column:
+def log_ratios(documents: DataFrame, trusted: DataFrame) -> Column:
     """Log ratio of each bucket's share in trusted documents to its share in all documents.
 
-    ``trusted`` holds doc_id; at most ``trusted_rows`` of them, those with the
-    smallest hashes, form the target, so the broadcast side is bounded. Counts of
-    the raw corpus cover every document. Each bucket starts at one in both.
+    ``trusted`` holds the doc_id of every document of the target. Counts of the raw
+    corpus cover every document. Each bucket starts at one in both.
     """
-    target = (
-        trusted.select("doc_id").where("doc_id IS NOT NULL").distinct()
-        .orderBy(F.xxhash64("doc_id"), "doc_id").limit(trusted_rows)
-        .withColumn("is_target", F.lit(1))
-    )
+    target = trusted.select("doc_id").where("doc_id IS NOT NULL").distinct().withColumn("is_target", F.lit(1))
     grams = (
         documents.select("doc_id", "text")
-        .join(F.broadcast(target), "doc_id", "left")
+        .join(broadcast_if_few(target), "doc_id", "left")
         .select("is_target", F.explode(F.flatten(buckets(words(F.col("text"))))).alias("bucket"))
     )
     counts = grams.groupBy("bucket").agg(F.count("*").alias("raw"), F.count("is_target").alias("good"))

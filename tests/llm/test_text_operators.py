@@ -97,6 +97,12 @@ def test_quality_counts(spark, texts):
         assert rows[i].base_failed == (len(own) < 20 or 100 * len(repeated) > 30 * len(own))
 
 
+def test_every_trusted_text_counts(spark):
+    documents = spark.range(21_000).select(F.col("id").alias("doc_id"), F.lit("word").alias("text"))
+    # Where all texts are trusted, none is likelier under trusted text.
+    assert quality.quality_rules(documents, documents.select("doc_id")).agg(F.max(F.abs("score"))).first()[0] == pytest.approx(0, abs=1e-12)
+
+
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_encoding_equals_the_library(name):
     from tokenizers import Tokenizer
