@@ -206,6 +206,15 @@ def test_text_scores(spark, texts):
         assert row.base_score == pytest.approx(base) and np.isfinite(row.score) and row.score < 0
 
 
+def test_subword_counts_cover_all_texts(spark):
+    ids = [np.array(x, "<u4") for x in ([1, 2, 1, 0], [2, 0], [0])] * 700
+    rows = spark.createDataFrame([(i, x.tobytes()) for i, x in enumerate(ids)], "doc_id long, ids binary").repartition(3)
+    assert attention.tally(rows, 4, lambda x: x).tolist() == [2100, 1400, 1400, 0]
+    model = attention.untrained(rows, 300, np.ones(300, bool), 0)
+    after_start = np.exp(model.pairs[attention.LAST])
+    assert after_start[[model.symbol[1], model.symbol[2], attention.LAST]] == pytest.approx([1 / 3] * 3, abs=0.01)
+
+
 @pytest.mark.parametrize("job", [
     repeats.remove_repeats, similar.similar_groups, surrogates.replace_personal_data,
     lambda x: packing.pack_documents(x, bpe.vocabulary_path("word_bpe_49k.json")),
