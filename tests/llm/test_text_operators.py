@@ -206,6 +206,14 @@ def test_text_scores(spark, texts):
         assert row.base_score == pytest.approx(base) and np.isfinite(row.score) and row.score < 0
 
 
+def test_text_scores_do_not_depend_on_how_many_words_are_broadcast(spark, texts, monkeypatch):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    scores = lambda: [r.score for r in attention.score_texts(texts, texts, path).orderBy("doc_id").collect()]
+    wanted = scores()
+    monkeypatch.setattr(attention, "FREQUENT_WORDS", 3)
+    assert scores() == pytest.approx(wanted)
+
+
 def test_subword_counts_cover_all_texts(spark):
     ids = [np.array(x, "<u4") for x in ([1, 2, 1, 0], [2, 0], [0])] * 700
     rows = spark.createDataFrame([(i, x.tobytes()) for i, x in enumerate(ids)], "doc_id long, ids binary").repartition(3)
