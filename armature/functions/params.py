@@ -52,6 +52,11 @@ def variant(df: DataFrame, key: str = VARIANT, column: str = PARAMS) -> Column:
     return event_param(df, key, "string_value", column)
 
 
-def session_id(df: DataFrame, key: str = SESSION_KEY, column: str = PARAMS) -> Column:
+def url_parameter(url: Column, name: str) -> Column:
+    """A query parameter of an address as written there; NULL when it is absent or empty."""
+    return F.nullif(F.regexp_extract(url, rf"[?&]{name}=([^&#]*)", 1), F.lit(""))
+
+
+def session_id(df: DataFrame,key: str = SESSION_KEY, column: str = PARAMS) -> Column:
     """The session id of an event: the integer slot only, never a digit string."""
     return event_param(df, key, "int_value", column)

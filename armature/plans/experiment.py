@@ -199,6 +199,22 @@ def cumulative_daily_significance(spark: SparkSession, root: str) -> DataFrame:
     return cumulative_significance(events)
 
 
+def sequential_significance(spark: SparkSession, root: str, control: str = "Version A") -> DataFrame:
+    """Day-by-day significance with boundaries that keep the error rate of all looks together at 0.05."""
+    from armature.operators import sequential
+    from armature.operators.cumulative import cumulative_counts
+
+    events = _events_with_variant(spark, root).withColumn("_day", utc_date(F.col("event_timestamp")))
+    return sequential.sequential_significance(cumulative_counts(events), control)
+
+
+def conversion_funnel(spark: SparkSession, root: str) -> DataFrame:
+    """Per variant, visitors who view the page, go on to scroll, and go on to the purchase click."""
+    from armature.operators.funnel import conversion_funnel as funnel
+
+    return funnel(_events_with_variant(spark, root))
+
+
 def bootstrap_rate_difference(spark: SparkSession, root: str, replicates: int = 200) -> DataFrame:
     """Bootstrap interval for the difference in conversion rate between the two arms."""
     from armature.operators.bootstrap import bootstrap_rate_difference as boot

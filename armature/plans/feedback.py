@@ -155,6 +155,12 @@ def run_feedback_analysis(spark: SparkSession, root: str, warehouse: Warehouse |
     return fb.feedback_summary(parsed)
 
 
+def comment_words_by_variant(spark: SparkSession, root: str) -> DataFrame:
+    """Words of review comments per variant, with their share and how far it departs from all variants'."""
+    from armature.operators.comment_words import comment_words_by_variant as by_variant
+
+    return by_variant(_parsed(spark, root))
+
 
 
 def _all_reviews(spark: SparkSession, root: str) -> DataFrame:

@@ -15,6 +15,7 @@ FEEDBACK_LINES = "feedback_lines"
 FEEDBACK_DOCUMENTS = "feedback_documents"
 TAG_EXPORTS = "tag_exports"
 ARMS = "arms"
+PURCHASES = "purchases"
 
 
 def web_events(spark: SparkSession, root: str) -> DataFrame:
@@ -41,6 +42,10 @@ def arms(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, ARMS)
 
 
+def purchases(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, PURCHASES)
+
+
 def warehouse_for(spark: SparkSession, job: str, warehouse: Warehouse | None) -> Warehouse:
     """The given warehouse, or a fresh one for this run below the shared work folder."""
     return warehouse if warehouse is not None else Warehouse(new_run_folder(spark, job))

@@ -66,10 +66,15 @@ def materialize(df: DataFrame, warehouse: Warehouse, name: str, partition_by: Se
     return df.sparkSession.read.schema(df.schema).parquet(warehouse.path(name))
 
 
-def create_table(spark: SparkSession, warehouse: Warehouse, name: str, schema: T.StructType) -> DataFrame:
-    """Create or replace an empty table with a declared schema."""
+def create_table(spark: SparkSession, warehouse: Warehouse, name: str, schema: T.StructType, database: str) -> DataFrame:
+    """Create the database if it is missing, and in it an empty table with a declared schema.
+
+    A table of that name is replaced. The rows are stored in the warehouse folder.
+    """
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
     empty = spark.createDataFrame([], schema)
-    return materialize(empty, warehouse, name)
+    empty.write.mode("overwrite").option("path", warehouse.path(name)).saveAsTable(f"`{database}`.`{name}`")
+    return spark.table(f"`{database}`.`{name}`")
 
 
 def publish_view(df: DataFrame, name: str) -> DataFrame:
