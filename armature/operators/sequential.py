@@ -44,6 +44,9 @@ def boundaries(information: Sequence[float]) -> list[float]:
     """The boundary of each look, given the rising information at all looks."""
     found, before, masses = [], 0.0, np.ones(1)
     for now in information:
+        if now <= 0:
+            found.append(HIGHEST)
+            continue
         allowed = spent_error(now) - spent_error(before)
         if now > before:
             masses = np.convolve(masses, step_masses(now - before))
@@ -55,7 +58,7 @@ def boundaries(information: Sequence[float]) -> list[float]:
             cell = max(int(np.searchsorted(-beyond, -allowed, side="right")) - 1, 0)
             rest = beyond[cell + 1] if cell + 1 < len(beyond) else 0.0
             edge = min(edge, (cell - 0.5 + (beyond[cell] - allowed) / (beyond[cell] - rest)) * CELL)
-        found.append(edge / math.sqrt(now) if now > 0 else HIGHEST)
+        found.append(float(edge) / math.sqrt(now))
         # Paths beyond the edge have stopped; of the cell that holds it a part goes on.
         places = np.abs(np.arange(-middle, middle + 1))
         masses = masses * np.clip(edge / CELL - places + 0.5, 0, 1)
