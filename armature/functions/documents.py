@@ -13,25 +13,25 @@ from pyspark.sql import functions as F
 
 _NUMERIC = r"^(BIGINT|INT|SMALLINT|TINYINT|DOUBLE|FLOAT|DECIMAL.*)$"
 _JSON_NUMBER = r"^\s*-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?\s*$"
-_MARK = "end of line"
 
 
 def parse_wrapped(line: Column) -> Column:
     """The line and a closing mark, parsed as a VARIANT array (NULL when invalid).
 
     ``try_parse_json`` stops after the first value and ignores what follows. Only a
-    line that is one value leaves the mark as the second and last element.
+    line that is one value leaves the mark as the second and last element. The mark is
+    the line's own hash, which a line cannot be written to hold.
     """
-    return F.try_parse_json(F.concat(F.lit("["), line, F.lit(f',"{_MARK}"]')))
+    return F.try_parse_json(F.concat(F.lit("["), line, F.lit(","), F.xxhash64(line), F.lit("]")))
 
 
 def single_object(line: Column, wrapped: Column) -> Column:
     """The document when the line is exactly one JSON object, else NULL."""
     first = F.try_variant_get(wrapped, "$[0]", "variant")
-    mark = F.try_variant_get(wrapped, "$[1]", "string")
+    mark = F.try_variant_get(wrapped, "$[1]", "long")
     third = F.try_variant_get(wrapped, "$[2]", "variant")
     is_object = line.rlike(r"^[ \t\r\n]*\{")
-    return F.when(is_object & first.isNotNull() & (mark == _MARK) & third.isNull(), first)
+    return F.when(is_object & first.isNotNull() & (mark == F.xxhash64(line)) & third.isNull(), first)
 
 
 def parse_document(line: Column) -> Column:
@@ -54,7 +54,11 @@ def is_number(value: Column) -> Column:
 
 
 def as_text(data: Column, name: str) -> Column:
-    """A string field as is; another scalar as its JSON text; NULL when absent or null."""
+    """A string field as is; another scalar as its JSON text; NULL when absent or null.
+
+    A document keeps a number's value and not its spelling, so the text of a number is
+    that of its value: 12.50 gives 12.5 and 1e3 gives 1000.0.
+    """
     return F.try_variant_get(data, f"$['{name}']", "string")
 
 

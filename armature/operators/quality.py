@@ -35,8 +35,7 @@ def raw_event_violations(events: DataFrame, arms: DataFrame, params: str = "even
     ``session_id_not_integer`` (a ``ga_session_id`` element without an
     integer), ``unknown_variant`` (variant not among ``arms``).
 
-    The arm list is a small dimension table joined by broadcast; rows keep
-    their partitioning.
+    Spark broadcasts the arms as long as their table is small.
     """
     p = F.col(params)
 
@@ -46,7 +45,7 @@ def raw_event_violations(events: DataFrame, arms: DataFrame, params: str = "even
     var = F.get(keyed(VARIANT), 0)["value"]["string_value"]
     known = arms.select(F.col(VARIANT).alias("_arm")).distinct()
     tagged = events.withColumn("_variant", var).join(
-        F.broadcast(known), F.col("_variant") == F.col("_arm"), "left"
+        known, F.col("_variant") == F.col("_arm"), "left"
     )
     reasons = _reasons(
         ("null_user_id", F.col(UNIT).isNull()),

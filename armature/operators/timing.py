@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from armature.schemas import CONVERSION, EXPOSURE, UNIT, VARIANT
+from armature.session import ensure_checkpoint_dir
 
-QUANTILE_ACCURACY = 10000
 CLICK_PARTS = 16
 
 
@@ -59,46 +61,49 @@ def time_to_convert(
     )
 
 
-def time_to_convert_summary(timed: DataFrame, seconds: str = "time_to_convert_seconds") -> DataFrame:
-    """Per variant: converters, mean and exact median seconds.
+def values_at_ranks(timed: DataFrame, seconds: str, ranks: dict[str, Callable[[Column], Column]]) -> DataFrame:
+    """Per variant: its number of rows ``n``, the ``total`` of its values, and the values at some ranks.
 
-    The median comes from a histogram of the (2-decimal) values rather than
-    from sorting every row of a variant in one task: the histogram's size is
-    the number of distinct values, and a running count over it locates the
-    middle rank(s).
+    ``ranks`` maps a column name to a rank, from 1, as an expression of ``n``. The values
+    are counted once. A histogram of whole minutes, a row per variant and minute, then
+    tells which minute holds a rank, and only the values in these minutes are sorted.
     """
-    hist = timed.groupBy(VARIANT, seconds).agg(F.count(F.lit(1)).alias("_k"))
-    ordered = Window.partitionBy(VARIANT).orderBy(seconds)
+    ensure_checkpoint_dir(timed.sparkSession)
+    minute = F.floor(F.col(seconds) / 60)
+    values = timed.groupBy(VARIANT, minute.alias("minute"), F.col(seconds).alias("value")).agg(F.count("*").alias("k")).checkpoint()
+
+    def with_rank_before(rows: DataFrame, group: list[str], order: str) -> DataFrame:
+        earlier = Window.partitionBy(*group).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+        return rows.withColumn("before", F.coalesce(F.sum("k").over(earlier), F.lit(0)))
+
+    minutes = values.groupBy(VARIANT, "minute").agg(F.sum("k").alias("k"), F.sum(F.col("value") * F.col("k")).alias("total"))
     whole = Window.partitionBy(VARIANT)
-    ranked = (
-        hist.withColumn("_upto", F.sum("_k").over(ordered.rowsBetween(Window.unboundedPreceding, 0)))
-        .withColumn("_n", F.sum("_k").over(whole))
-        .withColumn("_from", F.col("_upto") - F.col("_k") + 1)
-    )
-    lo = F.floor((F.col("_n") + 1) / 2)
-    hi = F.ceil((F.col("_n") + 1) / 2)
-
-    def covers(rank):
-        return (F.col("_from") <= rank) & (F.col("_upto") >= rank)
-
-    return ranked.groupBy(VARIANT).agg(
-        F.first("_n").alias("converters"),
-        (F.sum(F.col(seconds) * F.col("_k")) / F.first("_n")).alias("mean_seconds"),
-        ((F.max(F.when(covers(lo), F.col(seconds))) + F.max(F.when(covers(hi), F.col(seconds)))) / 2).alias(
-            "median_seconds"
-        ),
+    minutes = with_rank_before(minutes, [VARIANT], "minute").withColumn("n", F.sum("k").over(whole)).withColumn("total", F.sum("total").over(whole))
+    wanted = F.array(*[F.struct(F.lit(name).alias("name"), rank(F.col("n")).cast("long").alias("rank")) for name, rank in ranks.items()])
+    holds = lambda rank: (rank > F.col("before")) & (rank <= F.col("before") + F.col("k"))
+    asked = minutes.select(
+        VARIANT, "minute", "n", "total", F.col("before").alias("earlier"), F.filter(wanted, lambda x: holds(x["rank"])).alias("asked")
+    ).where(F.size("asked") > 0)
+    found = with_rank_before(values.join(asked, [VARIANT, "minute"]), [VARIANT, "minute"], "value").select(
+        VARIANT, "n", "total", "value", "k", (F.col("before") + F.col("earlier")).alias("before"), F.explode("asked").alias("asked")
+    ).where(holds(F.col("asked.rank")))
+    return found.groupBy(VARIANT).agg(
+        F.first("n").alias("n"), F.first("total").alias("total"),
+        *[F.max(F.when(F.col("asked.name") == name, F.col("value"))).alias(name) for name in ranks],
     )
 
 
-def approx_time_to_convert_quantiles(
-    timed: DataFrame, seconds: str = "time_to_convert_seconds", accuracy: int = QUANTILE_ACCURACY
-) -> DataFrame:
-    """Per variant: converters and sketch-based 50th, 90th and 99th percentiles."""
-    q = F.percentile_approx(seconds, [0.5, 0.9, 0.99], accuracy)
-    return timed.groupBy(VARIANT).agg(F.count(F.lit(1)).alias("converters"), q.alias("_q")).select(
-        VARIANT,
-        "converters",
-        F.col("_q")[0].alias("p50_seconds"),
-        F.col("_q")[1].alias("p90_seconds"),
-        F.col("_q")[2].alias("p99_seconds"),
+def time_to_convert_summary(timed: DataFrame, seconds: str = "time_to_convert_seconds") -> DataFrame:
+    """Per variant: converters, mean and exact median seconds (the mean of the middle two if there are two)."""
+    middle = values_at_ranks(timed, seconds, {"low": lambda n: F.floor((n + 1) / 2), "high": lambda n: F.ceil((n + 1) / 2)})
+    return middle.select(
+        VARIANT, F.col("n").alias("converters"), (F.col("total") / F.col("n")).alias("mean_seconds"),
+        ((F.col("low") + F.col("high")) / 2).alias("median_seconds"),
     )
+
+
+def time_to_convert_quantiles(timed: DataFrame, seconds: str = "time_to_convert_seconds") -> DataFrame:
+    """Per variant: converters and the 50th, 90th and 99th percentile, each the value ranked nearest to that share."""
+    nearest = lambda share: lambda n: F.greatest(F.round(n * share), F.lit(1))
+    ranks = {f"p{percent}_seconds": nearest(percent / 100) for percent in (50, 90, 99)}
+    return values_at_ranks(timed, seconds, ranks).select(VARIANT, F.col("n").alias("converters"), *ranks)

@@ -185,10 +185,10 @@ def time_to_convert_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_time_to_convert_quantiles(spark: SparkSession, root: str) -> DataFrame:
-    """Per variant: converters and approximate 50th, 90th and 99th percentile seconds."""
+    """Per variant: converters and 50th, 90th and 99th percentile seconds."""
     from armature.operators import timing
 
-    return timing.approx_time_to_convert_quantiles(timing.time_to_convert(_events_with_variant(spark, root)))
+    return timing.time_to_convert_quantiles(timing.time_to_convert(_events_with_variant(spark, root)))
 
 
 def cumulative_daily_significance(spark: SparkSession, root: str) -> DataFrame:
@@ -245,21 +245,21 @@ def export_base_events_csv(spark: SparkSession, root: str, warehouse: Warehouse
     """Write the flattened base events as gzip CSV for the warehouse stage; returns the rows read back."""
     from armature.schemas import BASE_EVENTS
     from armature.sinks.csv import export_csv
-    from armature.sources.files import read_staged_csv
+    from armature.sources.files import read_export
 
     wh = inputs.warehouse_for(spark, "export_base_events_csv", warehouse)
     path = wh.path(BASE_EVENTS_EXPORT)
     export_csv(_base(spark, root), path, compression="gzip")
-    return read_staged_csv(spark, path, BASE_EVENTS)
+    return read_export(spark, path, BASE_EVENTS)
 
 
 def export_visitor_results_csv(spark: SparkSession, root: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Export the visitor results as CSV with an upper-case header; returns the rows read back."""
     from armature.schemas import VISITOR_RESULTS
     from armature.sinks.csv import export_csv
-    from armature.sources.files import read_staged_csv
+    from armature.sources.files import read_export
 
     wh = inputs.warehouse_for(spark, "export_visitor_results_csv", warehouse)
     path = wh.path(VISITOR_RESULTS_EXPORT)
     export_csv(_results(spark, root), path, header=VISITOR_RESULTS_HEADER)
-    return read_staged_csv(spark, path, VISITOR_RESULTS)
+    return read_export(spark, path, VISITOR_RESULTS)

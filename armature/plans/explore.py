@@ -102,7 +102,7 @@ def deduplicate_raw_events(spark: SparkSession, root: str, warehouse: Warehouse
     """Drop exactly repeated deliveries; store the result partitioned by shard day."""
     wh = inputs.warehouse_for(spark, "deduplicate_raw_events", warehouse)
     raw = inputs.web_events(spark, root)
-    stored = materialize(quality.deduplicate_events(raw), wh, DEDUPLICATED_TABLE, partition_by=[SHARD])
+    stored = materialize(quality.deduplicate_events(raw).hint("rebalance", SHARD), wh, DEDUPLICATED_TABLE, partition_by=[SHARD])
     return stored.select(*raw.columns)
 
 

@@ -10,7 +10,7 @@ from armature.plans import inputs
 from armature.schemas import FEEDBACK_BY_TAG
 from armature.sinks.csv import export_csv
 from armature.sinks.tables import Warehouse, materialize, publish_view
-from armature.sources.files import CSV_OPTIONS
+from armature.sources.files import read_export
 
 RAW_FEEDBACK_TABLE = "feedback_raw"
 QUARANTINE_TABLE = "feedback_quarantine"
@@ -62,7 +62,7 @@ def load_feedback_json(spark: SparkSession, root: str, warehouse: Warehouse | No
         parsed.select("export_file").distinct().write.mode("append").parquet(wh.path(LOADED_FILES_TABLE))
     finally:
         parsed.unpersist()
-    return wh.read(spark, RAW_FEEDBACK_TABLE).select("export_file", "line_number", "data")
+    return wh.read(spark, RAW_FEEDBACK_TABLE, fb.RAW_FEEDBACK)
 
 
 def parse_feedback(spark: SparkSession, root: str) -> DataFrame:
@@ -129,7 +129,7 @@ def select_feedback(spark: SparkSession, root: str) -> DataFrame:
 
 def read_feedback_export(spark: SparkSession, path: str) -> DataFrame:
     """Read a long-form feedback CSV export written by :func:`export_feedback_by_tag`."""
-    return spark.read.options(**CSV_OPTIONS).schema(FEEDBACK_BY_TAG).csv(path)
+    return read_export(spark, path, FEEDBACK_BY_TAG)
 
 
 def export_feedback_by_tag(spark: SparkSession, root: str, warehouse: Warehouse | None = None) -> DataFrame:

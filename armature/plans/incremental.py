@@ -7,26 +7,18 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from armature.functions.params import variant as variant_of
+from armature.operators.visitor_state import VISITOR_STATE, visitor_results, visitor_state
 from armature.plans import inputs
-from armature.schemas import BASE_EVENTS, CONVERSION, EXPOSURE, UNIT, VARIANT, VISITOR_RESULTS
+from armature.schemas import BASE_EVENTS, UNIT, VARIANT, VISITOR_RESULTS
 from armature.sinks.tables import Warehouse
 from armature.sources.events import SHARD
-from armature.streaming.versioned import read_latest, write_version
 
 INGESTED_TABLE = "base_events_incremental"
 INGESTED_SHARDS = "base_events_incremental_shards"
 VISITOR_STATE_TABLE = "visitor_state_merged"
-VISITOR_RESULTS_TABLE = "visitor_results_merged"
 MERGED_SHARDS = "visitor_results_merged_shards"
 
 _SHARDS = T.StructType([T.StructField(SHARD, T.StringType())])
-VISITOR_STATE = T.StructType(
-    [
-        T.StructField(UNIT, T.StringType()),
-        T.StructField("exposed", T.ArrayType(T.StringType())),
-        T.StructField("clicked", T.BooleanType()),
-    ]
-)
 
 
 def _recorded(spark: SparkSession, warehouse: Warehouse, name: str) -> DataFrame:
@@ -77,52 +69,10 @@ def ingest_new_shards(spark: SparkSession, root: str, warehouse: Warehouse | Non
     return spark.read.parquet(wh.path(INGESTED_TABLE)).select(*BASE_EVENTS.fieldNames())
 
 
-def _shard_state(events: DataFrame) -> DataFrame:
-    """Per visitor of some events: exposed variants and whether they clicked."""
-    v = variant_of(events)
-    is_view = F.col("event_name") == F.lit(EXPOSURE)
-    is_click = F.col("event_name") == F.lit(CONVERSION)
-    relevant = events.select(F.col(UNIT), F.col("event_name"), v.alias(VARIANT)).where(
-        F.col(VARIANT).isNotNull() & (is_view | is_click)
-    )
-    return relevant.groupBy(UNIT).agg(
-        F.collect_set(F.when(is_view, F.col(VARIANT))).alias("exposed"),
-        F.bool_or(is_click).alias("clicked"),
-    )
-
-
-def merge_visitor_state(previous: DataFrame, update: DataFrame) -> DataFrame:
-    """Per visitor: the union of exposed variants and the OR of click flags.
-
-    Union and OR are idempotent, so merging the same shard twice changes
-    nothing. NULL ids meet NULL ids (one NULL visitor per variant).
-    """
-    p = previous.select(F.col(UNIT).alias("_u"), F.col("exposed").alias("_e0"), F.col("clicked").alias("_c0"))
-    u = update.select(F.col(UNIT).alias("_v"), F.col("exposed").alias("_e1"), F.col("clicked").alias("_c1"))
-    joined = p.join(u, F.col("_u").eqNullSafe(F.col("_v")), "full_outer")
-    return joined.select(
-        F.when(F.col("_e0").isNotNull(), F.col("_u")).otherwise(F.col("_v")).alias(UNIT),
-        F.array_distinct(F.concat(F.coalesce("_e0", F.array().cast("array<string>")),
-                                  F.coalesce("_e1", F.array().cast("array<string>")))).alias("exposed"),
-        (F.coalesce("_c0", F.lit(False)) | F.coalesce("_c1", F.lit(False))).alias("clicked"),
-    )
-
-
-def visitor_results_from_state(state: DataFrame) -> DataFrame:
-    return state.select(
-        F.col(UNIT),
-        F.explode("exposed").alias(VARIANT),
-        (F.col("clicked") & F.col(UNIT).isNotNull()).alias("is_converted"),
-    )
-
-
-def merge_shard(spark: SparkSession, events: DataFrame, shard: str, warehouse: Warehouse, version: int) -> None:
-    """Merge one shard into the stored visitor state and results (new table versions)."""
-    previous = read_latest(spark, warehouse.path(VISITOR_STATE_TABLE), VISITOR_STATE, before=version)
-    state = merge_visitor_state(previous, _shard_state(events.where(F.col(SHARD) == F.lit(shard))))
-    write_version(state, warehouse.path(VISITOR_STATE_TABLE), version)
-    stored = read_latest(spark, warehouse.path(VISITOR_STATE_TABLE), VISITOR_STATE)
-    write_version(visitor_results_from_state(stored), warehouse.path(VISITOR_RESULTS_TABLE), version)
+def merge_shard(spark: SparkSession, events: DataFrame, shard: str, warehouse: Warehouse) -> None:
+    """Add one shard's visitors to the stored state, in a partition of its own."""
+    part = f"{warehouse.path(VISITOR_STATE_TABLE)}/{SHARD}={shard}"
+    visitor_state(events.where(F.col(SHARD) == shard)).write.mode("overwrite").parquet(part)
     _record(spark, warehouse, MERGED_SHARDS, [shard])
 
 
@@ -131,17 +81,18 @@ def upsert_visitor_results(
 ) -> DataFrame:
     """Merge each landed shard, one at a time, into the stored visitor results.
 
-    Shards already recorded as merged are skipped. After every merge the
-    stored table equals the visitor results over the merged shards: new
-    pairs are inserted and a late click flips the visitor to converted in
-    every variant. Returns the table after the last merge.
+    Shards already recorded as merged are skipped, and merging one again would only
+    replace its own partition. A merge reads and writes that shard alone. The results
+    are the union over the merged shards: new pairs appear, and a late click flips the
+    visitor to converted in every variant.
     """
     wh = inputs.warehouse_for(spark, "upsert_visitor_results", warehouse)
     events = inputs.web_events(spark, root)
     todo = pending_shards(spark, events, wh, MERGED_SHARDS)
     if shards is not None:
         todo = [s for s in shards if s in set(todo)]
-    done = _recorded(spark, wh, MERGED_SHARDS).count()
-    for offset, shard in enumerate(todo):
-        merge_shard(spark, events, shard, wh, done + offset + 1)
-    return read_latest(spark, wh.path(VISITOR_RESULTS_TABLE), VISITOR_RESULTS)
+    for shard in todo:
+        merge_shard(spark, events, shard, wh)
+    if not wh.exists(spark, VISITOR_STATE_TABLE):
+        return spark.createDataFrame([], VISITOR_RESULTS)
+    return visitor_results(wh.read(spark, VISITOR_STATE_TABLE, VISITOR_STATE))

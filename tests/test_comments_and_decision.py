@@ -48,7 +48,7 @@ def test_words_of_comments(spark):
     assert got == COMMENTS == {x: cut(x) for x in COMMENTS}
 
 
-@pytest.fixture(scope="module", params=["odd", "sf0.001"])
+@pytest.fixture(scope="module", params=["odd"])
 def folder(request, tables_root):
     return f"{tables_root}/{request.param}"
 

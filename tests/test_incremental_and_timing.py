@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from functools import reduce
+from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from armature.functions.params import variant
@@ -16,6 +19,7 @@ from armature.operators.assignment import assign_variants
 from armature.operators.cumulative import cumulative_significance
 from armature.operators.events import extract_experiment_events
 from armature.operators.timing import time_to_convert, time_to_convert_summary
+from armature.operators.visitor_state import visitor_results, visitor_state
 from armature.plans import incremental
 from armature.sinks.tables import Warehouse
 from tests.rows import T0, event, frame
@@ -54,12 +58,19 @@ def test_upsert_in_any_order_equals_rebuild(spark, scratch):
     assert sorted(map(tuple, incremental.upsert_visitor_results(spark, root, wh).collect()), key=str) == final
 
 
-def test_merge_is_idempotent(spark):
-    state = incremental._shard_state(frame(spark, SHARDED))
-    once = incremental.merge_visitor_state(state, state)
-    got = sorted((r[0], sorted(r[1]), r[2]) for r in once.collect() if r[0] is not None)
-    want = sorted((r[0], sorted(r[1]), r[2]) for r in state.collect() if r[0] is not None)
-    assert got == want
+def test_parts_merge_in_any_order_and_number(spark):
+    parts = [visitor_state(frame(spark, [r for r in SHARDED if r[0] == shard])) for shard in ("20260903", "20260901", "20260902", "20260901")]
+    merged = visitor_results(reduce(DataFrame.unionByName, parts))
+    assert sorted(map(tuple, merged.collect()), key=str) == _batch(spark, SHARDED)
+
+
+def test_merging_a_shard_leaves_the_others_alone(spark, scratch):
+    root, wh = _tables(spark, scratch, SHARDED), Warehouse(os.path.join(scratch, "wh"))
+    files = lambda: {str(x): x.stat().st_mtime_ns for x in Path(wh.path(incremental.VISITOR_STATE_TABLE)).rglob("*.parquet")}
+    incremental.upsert_visitor_results(spark, root, wh, shards=["20260901", "20260903"])
+    before = files()
+    incremental.upsert_visitor_results(spark, root, wh)
+    assert before.items() < files().items()
 
 
 def test_ingest_new_shards_never_repeats(spark, scratch):

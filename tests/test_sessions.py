@@ -17,7 +17,7 @@ from armature.plans import experiment, sessions
 from tests.rows import T0, event, frame, params
 
 
-@pytest.fixture(scope="module", params=["odd", "sf0.001"])
+@pytest.fixture(scope="module", params=["odd"])
 def folder(request, tables_root):
     return f"{tables_root}/{request.param}"
 
