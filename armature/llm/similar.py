@@ -16,6 +16,7 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -120,21 +121,22 @@ def compared(documents: DataFrame, pairs: DataFrame, width: int, percent: int) -
     members = members.union(heads).checkpoint()
     needed = broadcast_if_few(members.select(F.col("b").alias("doc_id")).distinct())
 
-    def to_sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    # Compressed texts take a quarter of the room of their shingles, so these are what moves.
+    def compress(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pack = zstandard.ZstdCompressor(level=3).compress
         for batch, texts in text_chunks(batches):
-            hashes, bounds = shingle_sets(texts, width, np.zeros(0, np.uint64))
-            own = [hashes[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(own, pa.binary())], ["b", "shingles"])
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(map(pack, texts), pa.binary())], ["b", "packed"])
 
-    sets = documents.select("doc_id", "text").join(needed, "doc_id", "left_semi").mapInArrow(to_sets, "b long, shingles binary")
+    texts = documents.select("doc_id", "text").join(needed, "doc_id", "left_semi").mapInArrow(compress, "b long, packed binary")
 
     def multiply(block: pd.DataFrame) -> pd.DataFrame:
         block = block.drop_duplicates("b", ignore_index=True)
-        rows = [np.frombuffer(x, np.uint64) for x in block["shingles"]]
+        unpack = zstandard.ZstdDecompressor().decompress
+        hashes, bounds = shingle_sets([unpack(x) for x in block.pop("packed")], width, np.zeros(0, np.uint64))
+        rows = np.split(hashes, bounds[1:-1])
         head = rows[int(np.flatnonzero(block["a"] == block["b"])[0])]
         sizes = np.fromiter(map(len, rows), np.int64, len(rows))
-        entries = np.concatenate(rows)
-        hit = head[np.minimum(np.searchsorted(head, entries), len(head) - 1)] == entries
+        hit = head[np.minimum(np.searchsorted(head, hashes), len(head) - 1)] == hashes
         overlap = np.bincount(np.repeat(np.arange(len(rows)), sizes), hit, len(rows)).astype(np.int64)
         both = sizes + len(head)
         close = (percent * (both - 2 * overlap) <= (100 - percent) * both) & (block["a"] != block["b"]).to_numpy()
@@ -146,7 +148,7 @@ def compared(documents: DataFrame, pairs: DataFrame, width: int, percent: int) -
         return found
 
     schema = "a long, b long, a_n long, b_n long, linked boolean, difference array<long>"
-    return members.join(sets, "b").groupBy("a", "block").applyInPandas(multiply, schema)
+    return members.join(texts, "b").groupBy("a", "block").applyInPandas(multiply, schema)
 
 
 def pairs_around_heads(close: DataFrame, percent: int) -> DataFrame:
@@ -188,9 +190,10 @@ def similar_groups(documents: DataFrame, width: int = 5, percent: int = 80) -> D
     nodes = sets.where("n_shingles > 0").groupBy("set_hash", "n_shingles").agg(
         F.min("doc_id").alias("node"), F.min_by("rare", "doc_id").alias("rare")
     )
-    entries = nodes.select("node", F.col("n_shingles").alias("n"), F.size("rare").alias("n_rare"), F.explode("rare").alias("shingle"))
+    entries = nodes.select("node", F.explode("rare").alias("shingle"))
     repeated = entries.groupBy("shingle").agg(F.count("*").alias("k")).where("k > 1").select("shingle")
-    shared = entries.join(repeated, "shingle").checkpoint()
+    sizes = nodes.select("node", F.col("n_shingles").alias("n"), F.size("rare").alias("n_rare"))
+    shared = entries.join(repeated, "shingle").join(sizes, "node").select("node", "n", "n_rare", "shingle").checkpoint()
     # The set with the fewest shingles of its own is the likeliest origin of the others.
     own = shared.groupBy("node").agg((F.first("n_rare") - F.count("*")).alias("own"))
     rows = shared.join(own, "node").select("shingle", "node", "n", "own", F.lit(True).alias("far"))
