@@ -27,6 +27,7 @@ from armature.session import ensure_checkpoint_dir
 
 COMMON_SHINGLES = 200_000
 LEAST_COMMON = 20
+COUNTED_TOGETHER = 4_000_000
 BLOCK_DOCUMENTS = 500
 HEADS = 3
 
@@ -47,30 +48,44 @@ def shingle_sets(texts: list[bytes], width: int, common: np.ndarray) -> tuple[np
         whole = [window_hashes(words.hashes[words.bounds[i] : words.bounds[i + 1]], int(words.counts[i]))[0] for i in short]
         hashes = np.concatenate([hashes, mix(np.array(whole, np.uint64) + words.counts[short].astype(np.uint64))])
         owner = np.concatenate([owner, short])
-    late = np.zeros(len(hashes), bool)
-    if len(common):
-        late = common[np.minimum(np.searchsorted(common, hashes), len(common) - 1)] == hashes
-    order = np.lexsort((hashes, late, owner))
-    hashes, owner = hashes[order], owner[order]
+        order = np.argsort(owner, kind="stable")
+        hashes, owner = hashes[order], owner[order]
+    # Sorting each text's own part is several times faster than sorting all by text and hash.
+    bounds = np.searchsorted(owner, np.arange(len(texts) + 1))
+    for start, end in zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True):
+        hashes[start:end].sort()
     new = np.ones(len(hashes), bool)
     new[1:] = (hashes[1:] != hashes[:-1]) | (owner[1:] != owner[:-1])
-    return hashes[new], np.searchsorted(owner[new], np.arange(len(texts) + 1))
+    hashes, owner = hashes[new], owner[new]
+    bounds = np.searchsorted(owner, np.arange(len(texts) + 1))
+    if len(common):
+        late = common[np.minimum(np.searchsorted(common, hashes), len(common) - 1)] == hashes
+        for i in np.unique(owner[late]).tolist():
+            own = slice(bounds[i], bounds[i + 1])
+            hashes[own] = np.concatenate([hashes[own][~late[own]], hashes[own][late[own]]])
+    return hashes, bounds
 
 
 def common_shingles(documents: DataFrame, width: int, limit: int = COMMON_SHINGLES) -> np.ndarray:
     """The ``limit`` most frequent shingles, sorted.
 
     They are only matched last, which saves pairs; which they are does not change
-    any result. Shingles found three times among the texts of one chunk are counted.
+    any result. Shingles found in three texts among some ten thousand in a row are counted.
     """
 
+    def counted(seen: list[np.ndarray]) -> pa.RecordBatch:
+        found, n = np.unique(np.concatenate(seen), return_counts=True)
+        return pa.RecordBatch.from_arrays([pa.array(found[n > 2].view(np.int64)), pa.array(n[n > 2])], ["shingle", "n"])
+
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = []
         for _, texts in text_chunks(batches):
-            hashes, _ = shingle_sets(texts, width, np.zeros(0, np.uint64))
-            found, n = np.unique(hashes, return_counts=True)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(found[n > 2].view(np.int64)), pa.array(n[n > 2])], ["shingle", "n"]
-            )
+            seen.append(shingle_sets(texts, width, np.zeros(0, np.uint64))[0])
+            if sum(map(len, seen)) > COUNTED_TOGETHER:
+                yield counted(seen)
+                seen = []
+        if seen:
+            yield counted(seen)
 
     counts = documents.select("text").mapInArrow(count, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
     top = counts.where(F.col("n") >= LEAST_COMMON).orderBy(F.desc("n"), "shingle").limit(limit)
