@@ -5,12 +5,14 @@ letter of a script), so punctuation, length, letter case and script stay and two
 different values of one form can never get the same surrogate. The same value
 gets the same surrogate everywhere, in any letter case. Names are drawn from
 lists by script and gender instead; other, far longer lists serve to find them.
+A name gets the same surrogate wherever a text has not given that to another name.
 """
 
 from __future__ import annotations
 
 import hashlib
 import re
+import secrets
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
@@ -20,7 +22,7 @@ from armature.llm import names as known
 from armature.llm.rows import other_columns, with_document
 from armature.llm.words import text_chunks
 
-KEY = "armature"
+KEY_SETTING = "armature.surrogate.key"
 ROUNDS = 6
 
 ALPHABETS = [
@@ -188,11 +190,18 @@ def find_people(text: str) -> Iterator[tuple[int, int]]:
         starts = [match.start()]
         for word in words:
             starts.append(starts[-1] + len(word) + 1)
+        opens_sentence = text[: match.start()].rstrip(" \t\"'«“„(")[-1:] in ("", ".", "!", "?", ":", ";", "\n", "…")
         i = 0
         while i < len(words) - 1:
             first, last = names[i].split("-")[0], i + 1
+            unsure = first not in FIRST_NAMES or first in DOUBTFUL
+            at_start = i == 0 and opens_sentence
             while last < len(words) - 1 and (names[last] in FIRST_NAMES or names[last] in DOUBTFUL or words[last][0].islower() or words[last][-1] == "."):
                 last += 1
+            if unsure and (at_start or first not in DOUBTFUL) and any(x.split("-")[0] in FIRST_NAMES for x in names[i + 1 : last]):
+                # The name begins with a known first name further on.
+                i += 1
+                continue
             surname = names[last]
             by_ending = surname.endswith(known.CYRILLIC_SURNAME_ENDINGS)
             if first in DOUBTFUL:
@@ -202,20 +211,46 @@ def find_people(text: str) -> Iterator[tuple[int, int]]:
                     (surname in SURNAMES or by_ending) and words[i][0].isupper() and words[i][-1] != "." and names[i] not in OPENERS
                 )
             if found and names[i] not in TITLE_WORDS:
-                yield starts[i], starts[last] + len(re.sub(r"['’]s$", "", words[last]))
+                # An unknown word that opens a sentence is large anyway, so only the surname is sure.
+                begin = last if at_start and first not in FIRST_NAMES and first not in DOUBTFUL else i
+                yield starts[begin], starts[last] + len(re.sub(r"['’]s$", "", words[last]))
                 i = last
             i += 1
 
 
+def find_mentions(text: str, people: list[str]) -> Iterator[tuple[int, int]]:
+    """Start and end of single first names and surnames of the people found, unless the text also has them as plain words."""
+    words = {re.sub(r"['’]s$", "", x) for value in people for x in value.split(" ")}
+    names = {plain(x) for x in words if len(x) > 2 and x[0].isupper() and x[-1] != "." and x not in TITLE_WORDS}
+    names = [x for x in names if not re.search(rf"(?<!\w){re.escape(x.lower())}(?!\w)", text)]
+    if names:
+        either = "|".join(re.escape(y) for x in sorted(names) for y in (x, x.upper()))
+        yield from (x.span() for x in re.finditer(rf"(?<![\w-])(?:{either})(?![\w-])", text))
+
+
 def find_entities(text: str) -> list[tuple[int, int, str]]:
     """Start, end and kind of each entity, in order and without overlap."""
+    entities = without_overlap(find_patterns(text))
+    people = [text[a:b] for a, b, kind in entities if kind == "person"]
+    if people:
+        mentions = [(start, len(PATTERNS), end, "person") for start, end in find_mentions(text, people)]
+        entities = without_overlap([(start, -1, end, kind) for start, end, kind in entities] + mentions)
+    return entities
+
+
+def find_patterns(text: str) -> list[tuple[int, int, int, str]]:
+    """Start, order of preference, end and kind of all that looks like an entity."""
     found = []
     for order, (kind, needed, pattern) in enumerate(PATTERNS):
         if not needed or any(x in text for x in needed):
             for match in pattern.finditer(text):
                 start, end = match.span(pattern.groups)
                 found.append((start, order, end, kind))
-    found += [(start, len(PATTERNS), end, "person") for start, end in find_people(text)]
+    return found + [(start, len(PATTERNS), end, "person") for start, end in find_people(text)]
+
+
+def without_overlap(found: list[tuple[int, int, int, str]]) -> list[tuple[int, int, str]]:
+    """Start, end and kind of the entities that begin first, in order."""
     entities, reached = [], 0
     for start, _, end, kind in sorted(found):
         if start >= reached:
@@ -228,17 +263,20 @@ def find_entities(text: str) -> list[tuple[int, int, str]]:
     return entities
 
 
-def replace_entities(text: str, key: str = KEY) -> tuple[str, list[tuple[int, int, str]]]:
+def replace_entities(text: str, key: str) -> tuple[str, list[tuple[int, int, str]]]:
     """The text with surrogates, and where they lie in it."""
     entities = find_entities(text)
     originals = {text[a:b] for a, b, _ in entities}
     names, chosen = Names(key), {}
+    # Full names first: they tell first names from surnames and carry the gender.
+    for value in sorted({text[a:b] for a, b, kind in entities if kind == "person"}, key=lambda x: (-x.count(" "), x)):
+        chosen["person", value] = names.replace(value)
     pieces, placed, length, done = [], [], 0, 0
     for start, end, kind in entities:
         value = text[start:end]
         if (kind, value) not in chosen:
-            new = names.replace(value) if kind == "person" else surrogate(kind, value, key)
-            while kind != "person" and new in originals and new != value:
+            new = surrogate(kind, value, key)
+            while new in originals and new != value:
                 new = surrogate(kind, new, key)
             chosen[kind, value] = new
         new = chosen[kind, value]
@@ -250,7 +288,15 @@ def replace_entities(text: str, key: str = KEY) -> tuple[str, list[tuple[int, in
     return "".join([*pieces, text[done:]]), placed
 
 
-def replace_personal_data(documents: DataFrame, key: str = KEY) -> DataFrame:
+def surrogate_key(spark: SparkSession) -> str:
+    """The key that the session setting ``armature.surrogate.key`` holds, or a fresh random one.
+
+    Set it to get the same surrogates in several runs.
+    """
+    return spark.conf.get(KEY_SETTING, None) or secrets.token_hex(32)
+
+
+def replace_personal_data(documents: DataFrame, key: str) -> DataFrame:
     """doc_id, text with surrogates, the number of entities and their spans in the new text.
 
     NULL stays NULL without entities. Repeated rows get equal results, whatever the
@@ -282,4 +328,4 @@ def replace_personal_data(documents: DataFrame, key: str = KEY) -> DataFrame:
 def documents_without_personal_data(spark: SparkSession, root: str) -> DataFrame:
     """Every document with surrogates in place of personal data and secrets."""
     documents = spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "text")
-    return replace_personal_data(documents).drop("document")
+    return replace_personal_data(documents, surrogate_key(spark)).drop("document")

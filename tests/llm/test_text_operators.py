@@ -165,7 +165,7 @@ def test_surrogates_keep_form_and_identity():
     assert values[0].lower() == values[1].lower() != values[2] and values[6] == values[8] != values[7]
     digits = values[3].replace(" ", "")
     assert surrogates.luhn_digit(digits[:-1]) == int(digits[-1]) and not set(values) & set(text.split())
-    assert surrogates.replace_entities("4.0. plain text, 3 words")[0] == "4.0. plain text, 3 words"
+    assert surrogates.replace_entities("4.0. plain text, 3 words", "key")[0] == "4.0. plain text, 3 words"
     assert len({surrogates.disguise(f"{i:03d}", "key", "x") for i in range(1000)}) == 1000
 
 
@@ -181,15 +181,38 @@ PHONES = [
 
 
 def test_names_and_national_phone_numbers_are_found():
-    hidden = [x for x in PEOPLE if x not in surrogates.replace_entities(f"Yesterday the letter from {x} arrived.")[0]]
+    hidden = [x for x in PEOPLE if x not in surrogates.replace_entities(f"Yesterday the letter from {x} arrived.", "key")[0]]
     assert len(hidden) >= 0.75 * len(PEOPLE) and {"Emily Johnson", "William Brown"} <= set(hidden)
     for phone in PHONES:
-        new, spans = surrogates.replace_entities(f"Call {phone}, please.")
+        new, spans = surrogates.replace_entities(f"Call {phone}, please.", "key")
         assert [new[a:b] for a, b, _ in spans] == [new[5:-9]] and spans[0][2] == "phone" and phone not in new
-    assert "Xolani Zubu" not in surrogates.replace_entities("Hello, my name is Xolani Zubu.")[0]
-    assert "Johnson" not in surrogates.replace_entities("We thank Dr. Emily Rose Johnson.")[0]
+    assert "Xolani Zubu" not in surrogates.replace_entities("Hello, my name is Xolani Zubu.", "key")[0]
+    assert "Johnson" not in surrogates.replace_entities("We thank Dr. Emily Rose Johnson.", "key")[0]
     plain = "The White House in New York, on 01-02-2024 10:30. Mark Two costs 0.12345678 or 1 612 345 678. Will The King go? May Day"
-    assert surrogates.replace_entities(plain) == (plain, [])
+    assert surrogates.replace_entities(plain, "key") == (plain, [])
+
+
+def test_words_before_a_name_stay_and_later_mentions_go():
+    # Sentences made up for the test.
+    hide = lambda text, key="key": surrogates.replace_entities(text, key)[0]
+    for before, name in [("Yesterday", "Emily Johnson"), ("Hello. Yesterday", "Johnson"), ("Will", "Emily Johnson"), ("Maybe", "William Brown")]:
+        new = hide(f"{before} {name} came.")
+        assert new.startswith(f"{before} ") and new.endswith(" came.") and not set(name.split()) & set(new.split())
+    new = hide("Smith rang. Mr Smith met Anna Miller. Smith left, SMITH wrote, and Anna's dog ate Miller's hat.")
+    assert not re.search("(?i)smith|miller|anna", new)
+    one, two = re.findall(r"\w+", new)[0], re.search(r"Mr (\w+) met (\w+) (\w+)", new)
+    assert two[1] == one and one.upper() in new and f"{two[2]}'s dog ate {two[3]}'s hat" in new
+    assert hide("William Brown likes brown bread. Brown is a colour.").endswith(" likes brown bread. Brown is a colour.")
+
+
+def test_the_key_comes_from_the_caller(spark):
+    rows = spark.createDataFrame([(1, "Write to ann@example.com")], "doc_id long, text string")
+    texts = [surrogates.replace_personal_data(rows, x).first().text for x in ("a", "b", "a")]
+    assert texts[0] == texts[2] != texts[1]
+    assert surrogates.surrogate_key(spark) != surrogates.surrogate_key(spark)
+    spark.conf.set(surrogates.KEY_SETTING, "own")
+    assert surrogates.surrogate_key(spark) == "own"
+    spark.conf.unset(surrogates.KEY_SETTING)
 
 
 def test_text_scores(spark, texts):
@@ -224,7 +247,7 @@ def test_subword_counts_cover_all_texts(spark):
 
 
 @pytest.mark.parametrize("job", [
-    repeats.remove_repeats, similar.similar_groups, surrogates.replace_personal_data,
+    repeats.remove_repeats, similar.similar_groups, lambda x: surrogates.replace_personal_data(x, "key"),
     lambda x: packing.pack_documents(x, bpe.vocabulary_path("word_bpe_49k.json")),
     lambda x: quality.quality_rules(x, x.select("doc_id")),
 ])
