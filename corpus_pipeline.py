@@ -11,7 +11,7 @@ from armature.llm.quality import quality_rules, trusted_documents
 from armature.llm.repeats import remove_repeats
 from armature.llm.rows import broadcast_if_few
 from armature.llm.similar import similar_groups
-from armature.llm.surrogates import replace_personal_data
+from armature.llm.surrogates import replace_personal_data, surrogate_key
 from armature.session import new_run_folder
 
 
@@ -49,7 +49,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents with surrogates in place of personal data and secrets."""
-    return _with_new_text(docs, replace_personal_data(docs), "text")
+    return _with_new_text(docs, replace_personal_data(docs, surrogate_key(spark)), "text")
 
 
 def pack_for_training(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
