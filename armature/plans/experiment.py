@@ -215,6 +215,13 @@ def conversion_funnel(spark: SparkSession, root: str) -> DataFrame:
     return funnel(_events_with_variant(spark, root))
 
 
+def retention_by_variant(spark: SparkSession, root: str) -> DataFrame:
+    """Per variant, the share of visitors who come back on each day after their first view."""
+    from armature.operators.retention import retention_by_variant as retention
+
+    return retention(_events_with_variant(spark, root).withColumn("_day", utc_date(F.col("event_timestamp"))))
+
+
 def bootstrap_rate_difference(spark: SparkSession, root: str, replicates: int = 200) -> DataFrame:
     """Bootstrap interval for the difference in conversion rate between the two arms."""
     from armature.operators.bootstrap import bootstrap_rate_difference as boot
