@@ -118,8 +118,8 @@ class BytePairCoder:
             unknown = set().union(*cut)
         words = [x for x in unknown if x and not x[0].isspace() and not x[-1].isspace()]
         self.cache.update(dict.fromkeys(unknown))
-        self.cache.update(zip(words, self._encode_parts([" " + x for x in words]), strict=True))
-        ids: list[bytes | None] = self._encode_parts([x[0] for x in cut])
+        self.cache.update(zip(words, self.encode_parts([" " + x for x in words]), strict=True))
+        ids: list[bytes | None] = self.encode_parts([x[0] for x in cut])
         whole = []
         for i, words in enumerate(cut):
             rest = list(map(self.cache.__getitem__, words[1:]))
@@ -127,11 +127,12 @@ class BytePairCoder:
                 whole.append(i)
             else:
                 ids[i] += b"".join(rest)
-        for i, x in zip(whole, self._encode_parts([texts[i] for i in whole]), strict=True):
+        for i, x in zip(whole, self.encode_parts([texts[i] for i in whole]), strict=True):
             ids[i] = x
         return ids
 
-    def _encode_parts(self, parts: list[str]) -> list[bytes]:
+    def encode_parts(self, parts: list[str]) -> list[bytes]:
+        """Ids of each text as ``encode`` gives them, without the cache."""
         split = [self._split(x) for x in parts]
         pieces = list(set().union(*split).difference(self.special))
         known = dict(zip(pieces, self.encode_pieces([x.encode() for x in pieces]), strict=True))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from armature.llm import attention, bpe, grades, language, packing, quality, repeats, similar, surrogates
+from armature.llm.words import Words
 
 #: Made-up texts: empty, NULL, repeated, very long, odd white space, no letters.
 TEXTS = [
@@ -246,6 +247,38 @@ def test_subword_counts_cover_all_texts(spark):
     assert after_start[[model.symbol[1], model.symbol[2], attention.LAST]] == pytest.approx([1 / 3] * 3, abs=0.01)
 
 
+def test_words_found_by_hash_have_the_subwords_of_their_text():
+    coder = bpe.coder(bpe.vocabulary_path("byte_bpe_50k.json"))
+    held = attention.Subwords(coder)
+    end = coder.special["<|endoftext|>"]
+    for texts in (["One two  ONE", "", "l'été\tnaïve"], ["two", "x<|endoftext|>y 東京", "One"]):
+        found = held.of(Words([x.encode() for x in texts], fold_case=True))
+        for text, ids in zip(texts, found, strict=True):
+            plain = "".join(" " + x for x in text.lower().split()).replace("<|", "<¦")
+            assert ids.tolist() == [*np.frombuffer(coder.encode([plain])[0], "<u4").tolist(), end]
+
+
+def test_slopes_of_the_attention_layer_match_differences():
+    random = np.random.default_rng(3)
+    symbol = np.arange(attention.SYMBOLS)
+    pairs = np.full((attention.SYMBOLS,) * 2, -np.log(attention.SYMBOLS))
+    shapes = {name: x.shape for name, x in attention.initial_weights().items()}
+    model = attention.AttentionModel(symbol, np.zeros(len(symbol)), symbol >= 0, pairs, {
+        name: random.normal(0, 0.3, shape) for name, shape in shapes.items()
+    })
+    texts = [random.integers(0, len(symbol), n) for n in (3, 24, 61)]
+    slopes = attention.gradients(model, attention.windows(texts, symbol))
+    loss = lambda: -model.log_probabilities(texts).mean()
+    for name, weights in model.weights.items():
+        place = np.unravel_index(np.abs(slopes[name]).argmax(), weights.shape)
+        weights[place] += 1e-3
+        above = loss()
+        weights[place] -= 2e-3
+        below = loss()
+        weights[place] += 1e-3
+        assert (above - below) / 2e-3 == pytest.approx(slopes[name][place], rel=0.02)
+
+
 @pytest.mark.parametrize("job", [
     repeats.remove_repeats, similar.similar_groups, lambda x: surrogates.replace_personal_data(x, "key"),
     lambda x: packing.pack_documents(x, bpe.vocabulary_path("word_bpe_49k.json")),
