@@ -283,6 +283,7 @@ def test_slopes_of_the_attention_layer_match_differences():
     repeats.remove_repeats, similar.similar_groups, lambda x: surrogates.replace_personal_data(x, "key"),
     lambda x: packing.pack_documents(x, bpe.vocabulary_path("word_bpe_49k.json")),
     lambda x: quality.quality_rules(x, x.select("doc_id")),
+    lambda x: attention.score_texts(x, x, bpe.vocabulary_path("byte_bpe_50k.json")),
 ])
 def test_empty_tables(texts, job):
     assert job(texts.where("false")).collect() == []
