@@ -1,12 +1,10 @@
 """Groups of similar documents by the Jaccard similarity of their word shingles.
 
-The join is a sparse product of the document by shingle matrix with itself, done
-in blocks. Equal sets count as one row of the matrix. Two sets can only be similar
-enough if they share one of their rarest shingles, so only those are matched to
-propose pairs. Each block holds one document's set, the head, and the sets it may be
-linked with; overlaps are accumulated over the block and pairs below the bound that
-follows from the two sizes are discarded. Near copies of one text are told apart by
-their differences from the head, which few of them share.
+Equal sets count as one. The range of shingle hashes is cut into more parts than two
+similar sets can differ in, so such sets agree in all shingles of some part. A part
+holds several shingles, so hardly any others agree by chance, however large the corpus.
+Sets that agree in a part form a family; the product of its document by shingle matrix
+with itself, done in blocks, gives all overlaps.
 """
 
 from __future__ import annotations
@@ -14,7 +12,6 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -25,18 +22,16 @@ from armature.llm.rows import broadcast_if_few
 from armature.llm.words import Words, mix, text_chunks, window_hashes
 from armature.session import ensure_checkpoint_dir
 
-COMMON_SHINGLES = 200_000
-LEAST_COMMON = 20
-COUNTED_TOGETHER = 4_000_000
-BLOCK_DOCUMENTS = 500
-HEADS = 3
+LARGEST_SET = 1 << 40
+BLOCK_DOCUMENTS = 300
+COLUMNS = 4096
 
 
-def shingle_sets(texts: list[bytes], width: int, common: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def shingle_sets(texts: list[bytes], width: int) -> tuple[np.ndarray, np.ndarray]:
     """Distinct shingle hashes of all texts, text after text, and where each text's begin.
 
-    Within a text, shingles found in ``common`` (sorted hashes) come last. A text
-    with fewer than ``width`` words has its whole word sequence as one shingle.
+    Each text's hashes are sorted. A text with fewer than ``width`` words has its
+    whole word sequence as one shingle.
     """
     words = Words(texts, fold_case=True)
     hashes = window_hashes(words.hashes, width)
@@ -57,139 +52,173 @@ def shingle_sets(texts: list[bytes], width: int, common: np.ndarray) -> tuple[np
     new = np.ones(len(hashes), bool)
     new[1:] = (hashes[1:] != hashes[:-1]) | (owner[1:] != owner[:-1])
     hashes, owner = hashes[new], owner[new]
-    bounds = np.searchsorted(owner, np.arange(len(texts) + 1))
-    if len(common):
-        late = common[np.minimum(np.searchsorted(common, hashes), len(common) - 1)] == hashes
-        for i in np.unique(owner[late]).tolist():
-            own = slice(bounds[i], bounds[i + 1])
-            hashes[own] = np.concatenate([hashes[own][~late[own]], hashes[own][late[own]]])
-    return hashes, bounds
-
+    return hashes, np.searchsorted(owner, np.arange(len(texts) + 1))
 
-def common_shingles(documents: DataFrame, width: int, limit: int = COMMON_SHINGLES) -> np.ndarray:
-    """The ``limit`` most frequent shingles, sorted.
 
-    They are only matched last, which saves pairs; which they are does not change
-    any result. Shingles found in three texts among some ten thousand in a row are counted.
-    """
+def set_hashes(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """One hash for each set of shingle hashes."""
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(hashes), dtype=np.uint64)])
+    return mix(sums[bounds[1:]] - sums[bounds[:-1]] + np.diff(bounds).astype(np.uint64))
 
-    def counted(seen: list[np.ndarray]) -> pa.RecordBatch:
-        found, n = np.unique(np.concatenate(seen), return_counts=True)
-        return pa.RecordBatch.from_arrays([pa.array(found[n > 2].view(np.int64)), pa.array(n[n > 2])], ["shingle", "n"])
 
-    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = []
-        for _, texts in text_chunks(batches):
-            seen.append(shingle_sets(texts, width, np.zeros(0, np.uint64))[0])
-            if sum(map(len, seen)) > COUNTED_TOGETHER:
-                yield counted(seen)
-                seen = []
-        if seen:
-            yield counted(seen)
+def size_classes(percent: int) -> np.ndarray:
+    """The first size of each class; sets of linked documents lie in one class or in two neighbours."""
+    firsts = [1, 2]
+    while firsts[-1] < LARGEST_SET:
+        firsts.append(max(firsts[-1] + 1, 100 * (firsts[-1] - 1) // percent + 1))
+    return np.array(firsts)
 
-    counts = documents.select("text").mapInArrow(count, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
-    top = counts.where(F.col("n") >= LEAST_COMMON).orderBy(F.desc("n"), "shingle").limit(limit)
-    return np.sort(top.select("shingle").toPandas()["shingle"].to_numpy(np.int64).view(np.uint64))
 
+def part_keys(hashes: np.ndarray, bounds: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Keys of which two different linked sets share at least one, and the index of each key's set.
 
-def describe_sets(documents: DataFrame, width: int, percent: int, common: np.ndarray) -> DataFrame:
-    """Per document the size and a hash of its set, and the shingles a similar set must share one of."""
-    shared = documents.sparkSession.sparkContext.broadcast(common)
+    A key stands for all shingles of a set in one part of the range of hashes. The
+    parts are as many as linked sets of a size class can differ in, and some more, so
+    that each set can leave out those with the fewest shingles.
+    """
+    firsts, sizes = size_classes(percent), np.diff(bounds)
+    own_class = np.searchsorted(firsts, sizes, side="right") - 1
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(hashes), dtype=np.uint64)])
+    keys, owners = [], []
+    # The smaller of two sets tells the class, so a set is also keyed as the larger one of a pair.
+    for smaller in (own_class, own_class - 1):
+        differ = np.where(smaller >= 0, (firsts[np.maximum(smaller, 0) + 1] - 1) * (100 - percent) // percent, 0)
+        spare = np.where(differ > 0, differ // 5 + 1, 0)
+        parts = np.where(differ > 0, differ + 1 + spare, 0)
+        starts = np.cumsum(parts) - parts
+        taken = np.repeat(parts > 0, sizes)
+        part = (hashes[taken] >> np.uint64(32)) * np.repeat(parts, sizes)[taken].astype(np.uint64) >> np.uint64(32)
+        held = np.bincount(np.repeat(starts, sizes)[taken] + part.astype(np.int64), minlength=parts.sum())
+        owner = np.repeat(np.arange(len(sizes)), parts)
+        number = np.arange(len(owner)) - starts[owner]
+        # Shingles are sorted by hash, so those of a part lie side by side.
+        first = bounds[owner] + np.cumsum(held) - held
+        first -= np.concatenate([[0], np.cumsum(np.where(parts > 0, sizes, 0))])[owner]
+        content = sums[first + held] - sums[first]
+        key = mix(content + mix((number * len(firsts) + smaller[owner]).astype(np.uint64) + np.uint64(1)))
+        order = np.lexsort((key, held, owner))
+        kept = order[number >= spare[owner]]
+        keys.append(key[kept])
+        owners.append(owner[kept])
+    return np.concatenate(keys), np.concatenate(owners)
+
+
+def describe_sets(documents: DataFrame, width: int) -> DataFrame:
+    """Per document the size and a hash of its set."""
 
     def describe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, texts in text_chunks(batches):
-            hashes, bounds = shingle_sets(texts, width, shared.value)
-            sizes = np.diff(bounds)
-            sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(hashes), dtype=np.uint64)])
-            rare = np.where(sizes > 0, sizes - (percent * sizes + 99) // 100 + 1, 0)
-            place = np.arange(len(hashes)) - np.repeat(bounds[:-1], sizes)
-            chosen = hashes[place < np.repeat(rare, sizes)].view(np.int64)
-            offsets = np.concatenate([[0], np.cumsum(rare)]).astype(np.int32)
-            yield pa.RecordBatch.from_arrays(
-                [
-                    batch.column("doc_id"),
-                    pa.array(sizes),
-                    pa.array((sums[bounds[1:]] - sums[bounds[:-1]]).view(np.int64)),
-                    pa.ListArray.from_arrays(pa.array(offsets), pa.array(chosen)),
-                ],
-                ["doc_id", "n_shingles", "set_hash", "rare"],
-            )
-
-    schema = "doc_id long, n_shingles long, set_hash long, rare array<long>"
-    return documents.select("doc_id", "text").mapInArrow(describe, schema)
-
-
-def compared(documents: DataFrame, pairs: DataFrame, width: int, percent: int) -> DataFrame:
-    """The pairs (a, b) of document ids whose sets are close.
-
-    ``linked`` marks those that share at least ``percent`` percent of their union.
-    ``difference`` lists the shingles that only one of both holds; ``a_n`` and
-    ``b_n`` are the sizes. A set that is not close to a can't be linked with any
-    set that is linked with a.
+            hashes, bounds = shingle_sets(texts, width)
+            columns = [batch.column("doc_id"), pa.array(np.diff(bounds)), pa.array(set_hashes(hashes, bounds).view(np.int64))]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "set_hash"])
+
+    return documents.select("doc_id", "text").mapInArrow(describe, "doc_id long, n_shingles long, set_hash long")
+
+
+def keyed_sets(documents: DataFrame, width: int, percent: int) -> DataFrame:
+    """The keys of every document's set that another set has too: key and set_hash."""
+
+    def describe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, texts in text_chunks(batches, limit=1 << 20):
+            hashes, bounds = shingle_sets(texts, width)
+            keys, owner = part_keys(hashes, bounds, percent)
+            own = set_hashes(hashes, bounds)[owner]
+            yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(own.view(np.int64))], ["key", "set_hash"])
+
+    same = Window.partitionBy("key")
+    return (
+        documents.select("text").mapInArrow(describe, "key long, set_hash long")
+        .select("key", "set_hash", F.min("set_hash").over(same).alias("least"), F.max("set_hash").over(same).alias("most"))
+        .where("least <> most").select("key", "set_hash").distinct()
+    )
+
+
+def overlaps(sets: list[np.ndarray]) -> np.ndarray:
+    """How many shingles each two of the sets share, and on the diagonal their sizes."""
+    sizes = np.fromiter(map(len, sets), np.int64, len(sets))
+    _, column, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    # Only shingles that several sets hold need a column.
+    kept, place = count[column] > 1, np.cumsum(count > 1) - 1
+    row, column = np.repeat(np.arange(len(sets)), sizes)[kept], place[column[kept]]
+    order = np.argsort(column, kind="stable")
+    row, column = row[order], column[order]
+    found = np.zeros((len(sets), len(sets)), np.int64)
+    for first in range(0, int(column[-1]) + 1 if len(column) else 0, COLUMNS):
+        a, b = np.searchsorted(column, [first, first + COLUMNS])
+        block = np.zeros((len(sets), int(column[b - 1]) + 1 - first), np.float32)
+        block[row[a:b], column[a:b] - first] = 1
+        found += (block @ block.T).astype(np.int64)
+    np.fill_diagonal(found, sizes)
+    return found
+
+
+def spanning_links(sets: list[np.ndarray], percent: int) -> Iterator[tuple[int, int]]:
+    """Links between sets that share at least ``percent`` percent of their union, just enough to reach all linked ones."""
+    shared = overlaps(sets)
+    sizes = shared.diagonal()
+    linked = 100 * shared >= percent * (sizes[:, None] + sizes - shared)
+    left = np.ones(len(sets), bool)
+    for start in range(len(sets)):
+        reached = [start] if left[start] else []
+        left[start] = False
+        while reached:
+            x = reached.pop()
+            near = np.flatnonzero(linked[x] & left).tolist()
+            left[near] = False
+            reached += near
+            yield from ((x, y) for y in near)
+
+
+def family_links(documents: DataFrame, members: DataFrame, width: int, percent: int) -> DataFrame:
+    """Links (a, b) that connect all linked documents of each family; ``members`` holds family and doc_id.
+
+    A large family is cut into blocks, and every two of its blocks are compared together.
     """
-    blocks = F.ceil(F.count("*") / BLOCK_DOCUMENTS).cast("int")
-    pairs = pairs.join(pairs.groupBy("a").agg(blocks.alias("blocks")), "a")
-    members = pairs.select("a", F.pmod(F.xxhash64("b"), F.col("blocks")).cast("int").alias("block"), "b")
-    heads = pairs.select("a", "blocks").distinct().select(
-        "a", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"), F.col("a").alias("b")
+    blocks = members.groupBy("family").agg(F.ceil(F.count("*") / BLOCK_DOCUMENTS).cast("int").alias("blocks"))
+    large = broadcast_if_few(blocks.where("blocks > 1").checkpoint())
+    own, other = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int"), F.col("other")
+    others = F.filter(F.sequence(F.lit(0), F.col("blocks") - 1), lambda x: x != F.col("own"))
+    several = members.join(large, "family").withColumn("own", own).select("family", "doc_id", "own", F.explode(others).alias("other"))
+    tasks = (
+        members.join(large, "family", "left_anti").select("family", "doc_id", F.lit(0).alias("i"), F.lit(0).alias("j"))
+        .union(several.select("family", "doc_id", F.least("own", other), F.greatest("own", other))).checkpoint()
     )
-    members = members.union(heads).checkpoint()
-    needed = broadcast_if_few(members.select(F.col("b").alias("doc_id")).distinct())
 
     # Compressed texts take a quarter of the room of their shingles, so these are what moves.
     def compress(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pack = zstandard.ZstdCompressor(level=3).compress
         for batch, texts in text_chunks(batches):
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(map(pack, texts), pa.binary())], ["b", "packed"])
-
-    texts = documents.select("doc_id", "text").join(needed, "doc_id", "left_semi").mapInArrow(compress, "b long, packed binary")
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(map(pack, texts), pa.binary())], ["doc_id", "packed"])
 
-    def multiply(block: pd.DataFrame) -> pd.DataFrame:
-        block = block.drop_duplicates("b", ignore_index=True)
+    def link(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         unpack = zstandard.ZstdDecompressor().decompress
-        hashes, bounds = shingle_sets([unpack(x) for x in block.pop("packed")], width, np.zeros(0, np.uint64))
-        rows = np.split(hashes, bounds[1:-1])
-        head = rows[int(np.flatnonzero(block["a"] == block["b"])[0])]
-        sizes = np.fromiter(map(len, rows), np.int64, len(rows))
-        hit = head[np.minimum(np.searchsorted(head, hashes), len(head) - 1)] == hashes
-        overlap = np.bincount(np.repeat(np.arange(len(rows)), sizes), hit, len(rows)).astype(np.int64)
-        both = sizes + len(head)
-        close = (percent * (both - 2 * overlap) <= (100 - percent) * both) & (block["a"] != block["b"]).to_numpy()
-        found = block.loc[close, ["a", "b"]]
-        found["a_n"], found["b_n"] = len(head), sizes[close]
-        found["linked"] = (100 * overlap >= percent * (both - overlap))[close]
-        differences = [np.setxor1d(head, rows[i], assume_unique=True).view(np.int64) for i in np.flatnonzero(close)]
-        found["difference"] = pd.Series(differences, found.index, object)
-        return found
-
-    schema = "a long, b long, a_n long, b_n long, linked boolean, difference array<long>"
-    return members.join(texts, "b").groupBy("a", "block").applyInPandas(multiply, schema)
-
-
-def pairs_around_heads(close: DataFrame, percent: int) -> DataFrame:
-    """Pairs of sets close to the same head that may be linked though one is not linked with the head.
-
-    Such sets differ from the head in part by the same shingles. How many they must
-    have in common follows from the sizes, so only each set's rarest differences are matched.
-    """
-    more, less = 100 + percent, 100 - percent
-    excess = more * F.size("difference") - less * F.col("b_n")
-    head = less * F.col("a_n")
-    apart = close.where("NOT linked").select("a").distinct()
-    sets = close.join(apart, "a", "left_semi").select(
-        "a", "b", "linked", "difference",
-        (F.size("difference") - F.floor((excess + head) / (2 * more))).alias("kept"),
-        (F.size("difference") - F.ceil((excess - head) / (2 * more)) + 1).alias("kept_apart"),
+        task, held, found = None, {}, []
+
+        def close() -> None:
+            ids = list(held)
+            found.extend((ids[x], ids[y]) for x, y in spanning_links(list(held.values()), percent))
+            held.clear()
+
+        for batch, packed in text_chunks(batches, "packed", limit=1 << 20):
+            hashes, bounds = shingle_sets([unpack(x) for x in packed], width)
+            tasks_ = zip(*(batch.column(x).to_pylist() for x in ("family", "i", "j")), strict=True)
+            for its_task, doc_id, own in zip(tasks_, batch.column("doc_id").to_pylist(), np.split(hashes, bounds[1:-1]), strict=True):
+                if its_task != task and held:
+                    close()
+                task = its_task
+                held[doc_id] = own
+            held = {x: own.copy() for x, own in held.items()}
+            yield pa.RecordBatch.from_arrays([pa.array([x[k] for x in found], pa.int64()) for k in (0, 1)], ["a", "b"])
+            found.clear()
+        if held:
+            close()
+            yield pa.RecordBatch.from_arrays([pa.array([x[k] for x in found], pa.int64()) for k in (0, 1)], ["a", "b"])
+
+    return (
+        documents.select("doc_id", "text").mapInArrow(compress, "doc_id long, packed binary")
+        .join(broadcast_if_few(tasks), "doc_id").repartition("family", "i", "j").sortWithinPartitions("family", "i", "j")
+        .mapInArrow(link, "a long, b long")
     )
-    entries = sets.select("a", "b", "linked", "kept", "kept_apart", F.explode("difference").alias("shingle"))
-    common = entries.groupBy("a", "shingle").agg(F.count("*").alias("k"))
-    place = F.row_number().over(Window.partitionBy("a", "b").orderBy("k", "shingle"))
-    placed = entries.join(common, ["a", "shingle"]).withColumn("place", place).where("k > 1").checkpoint()
-    left = placed.where("NOT linked AND place <= kept_apart").select("a", "shingle", F.col("b").alias("x"))
-    right = placed.where("place <= kept").select("a", "shingle", F.col("b").alias("y"))
-    return left.join(right, ["a", "shingle"]).where("x <> y").select(
-        F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")
-    ).distinct()
 
 
 def similar_groups(documents: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -201,59 +230,18 @@ def similar_groups(documents: DataFrame, width: int = 5, percent: int = 80) -> D
     NULL or has no word has an empty set and no link. Repeated rows are kept.
     """
     ensure_checkpoint_dir(documents.sparkSession)
-    sets = describe_sets(documents, width, percent, common_shingles(documents, width)).checkpoint()
-    nodes = sets.where("n_shingles > 0").groupBy("set_hash", "n_shingles").agg(
-        F.min("doc_id").alias("node"), F.min_by("rare", "doc_id").alias("rare")
-    )
-    entries = nodes.select("node", F.explode("rare").alias("shingle"))
-    repeated = entries.groupBy("shingle").agg(F.count("*").alias("k")).where("k > 1").select("shingle")
-    sizes = nodes.select("node", F.col("n_shingles").alias("n"), F.size("rare").alias("n_rare"))
-    shared = entries.join(repeated, "shingle").join(sizes, "node").select("node", "n", "n_rare", "shingle").checkpoint()
-    # The set with the fewest shingles of its own is the likeliest origin of the others.
-    own = shared.groupBy("node").agg((F.first("n_rare") - F.count("*")).alias("own"))
-    rows = shared.join(own, "node").select("shingle", "node", "n", "own", F.lit(True).alias("far"))
-
-    # Compare all sets under a shingle with one head. Those far from it go on to the next head.
-    links = proposed = None
-    for _ in range(HEADS):
-        head = rows.where("far").groupBy("shingle").agg(F.min(F.struct("own", "node", "n")).alias("head"))
-        rows = rows.join(head, "shingle").select("shingle", "node", "n", "own", F.col("head.node").alias("a"), F.col("head.n").alias("a_n"))
-        rows = rows.where("node <> a").checkpoint()
-        sizes_close = percent * F.abs(F.col("n") - F.col("a_n")) <= (100 - percent) * (F.col("n") + F.col("a_n"))
-        pairs = rows.where(sizes_close).select("a", F.col("node").alias("b")).distinct()
-        close = compared(documents, pairs, width, percent).checkpoint()
-        more, around = close.where("linked").select("a", "b"), pairs_around_heads(close, percent)
-        links, proposed = (more, around) if links is None else (links.union(more), proposed.union(around))
-        rows = (
-            rows.join(close.select("a", F.col("b").alias("node"), "linked"), ["a", "node"], "left")
-            .where("linked IS NULL OR NOT linked").select("shingle", "node", "n", "own", F.col("linked").isNull().alias("far"))
-        )
-        open_shingles = rows.groupBy("shingle").agg(F.count("*").alias("k"), F.max("far").alias("far")).where("k > 1 AND far")
-        rows = rows.join(open_shingles.select("shingle"), "shingle").checkpoint()
-
-    # The few that are far from all heads are matched with each other.
-    left = rows.where("far").select("shingle", F.col("node").alias("a"), F.col("n").alias("a_n"))
-    right = rows.select("shingle", F.col("node").alias("b"), F.col("n").alias("b_n"))
-    rest = left.join(right, "shingle").where(
-        (F.col("a") != F.col("b")) & (100 * F.least("a_n", "b_n") >= percent * F.greatest("a_n", "b_n"))
-    ).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    pairs = proposed.union(rest).distinct().checkpoint()
-    likely = (
-        pairs.join(shared.select(F.col("node").alias("a"), F.col("n").alias("a_n"), "shingle"), "a")
-        .join(shared.select(F.col("node").alias("b"), F.col("n").alias("b_n"), "shingle"), ["b", "shingle"])
-        .groupBy("a", "b")
-        .agg(F.count("*").alias("both"), F.max(F.col("a_n") + F.col("b_n")).alias("sum"), F.max(F.greatest("a_n", "b_n")).alias("most"))
-        # What two sets share besides their rare shingles lies behind the rare ones of one of them.
-        .where((100 + percent) * (F.col("both") + F.ceil(percent * F.col("most") / 100) - 1) >= percent * F.col("sum"))
-        .select("a", "b").checkpoint()
-    )
-    more = compared(documents, likely, width, percent)
-    component = connected_components(links.union(more.where("linked").select("a", "b")))
+    sets = describe_sets(documents, width).checkpoint()
+    nodes = sets.where("n_shingles > 0").groupBy("set_hash").agg(F.min("doc_id").alias("node"))
+    shared = keyed_sets(documents, width, percent).join(nodes, "set_hash").select("key", "node").checkpoint()
+    # The set that shares most keys is the likeliest origin of the others, and names their family.
+    origin = shared.groupBy("node").agg((-F.count("*")).alias("order"))
+    family = shared.join(origin, "node").groupBy("key").agg(F.min_by("node", F.struct("order", "node")).alias("family"))
+    members = shared.join(family, "key").select("family", F.col("node").alias("doc_id")).distinct().checkpoint()
+    component = connected_components(family_links(documents, members, width, percent))
 
-    same = nodes.select("set_hash", "n_shingles", "node")
     return (
         sets.select("doc_id", "n_shingles", "set_hash")
-        .join(same, ["set_hash", "n_shingles"], "left").join(component, "node", "left")
+        .join(nodes.select("set_hash", "node"), "set_hash", "left").join(component, "node", "left")
         .select("doc_id", "n_shingles", F.coalesce("component", "node", "doc_id").alias("component_id"))
     )
 

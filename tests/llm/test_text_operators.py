@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from armature.llm import attention, bpe, grades, language, packing, quality, repeats, similar, surrogates
+from armature.llm import attention, bpe, components, grades, language, packing, quality, repeats, similar, surrogates
 from armature.llm.words import Words
 
 #: Made-up texts: empty, NULL, repeated, very long, odd white space, no letters.
@@ -79,6 +79,35 @@ def test_near_copies_that_are_only_partly_linked(spark):
     assert got == wanted
 
 
+def test_linked_sets_share_a_key():
+    random = np.random.default_rng(3)
+    for size in [*range(6, 60, 3), 200, 900]:
+        for _ in range(20):
+            one = random.integers(0, 1 << 63, size, np.uint64) * np.uint64(2)
+            # As unlike as linked sets may be: shingles are replaced, or only left out.
+            lost, new = random.choice([(size * 15 // 185, size * 15 // 185), (size * 15 // 100, 0)])
+            other = np.concatenate([one[lost:], random.integers(0, 1 << 63, new, np.uint64)])
+            assert 100 * (size - lost) >= 85 * (size + new)
+            keys, owner = similar.part_keys(np.concatenate([np.sort(one), np.sort(other)]), np.array([0, size, size + len(other)]), 85)
+            assert lost + new == 0 or set(keys[owner == 0]) & set(keys[owner == 1])
+
+
+def test_texts_that_only_share_a_passage_are_not_matched(spark):
+    passage = " ".join(f"common{i}" for i in range(30))
+    given = [(i, passage + "".join(f" own{i}x{k}" for k in range(170))) for i in range(60)]
+    documents = spark.createDataFrame(given, "doc_id long, text string")
+    assert similar.keyed_sets(documents, 4, 85).select("set_hash").distinct().count() < 6
+
+
+def test_large_families_are_compared_in_blocks(spark, monkeypatch):
+    monkeypatch.setattr(similar, "BLOCK_DOCUMENTS", 4)
+    given = [" ".join(f"w{k}" for k in range(3 * i, 3 * i + 80)) for i in range(20)] + ["a b c d e f g"]
+    documents = spark.createDataFrame(list(enumerate(given)), "doc_id long, text string")
+    members = documents.selectExpr("0L AS family", "doc_id")
+    links = similar.family_links(documents, members, 4, 85)
+    assert {(r.node, r.component) for r in components.connected_components(links).collect()} == {(i, 0) for i in range(20)}
+
+
 def test_documents_loaded_twice_keep_one_copy(spark):
     given = [(i, " ".join(f"w{i}x{k}" for k in range(50))) for i in range(4)]
     rows = [*given, *given[:2], given[0], (9, given[1][1])]
