@@ -7,16 +7,19 @@ from pyspark.sql import functions as F
 
 from armature.functions.params import SESSION_KEY
 from armature.schemas import UNIT, VARIANT
+from armature.sources.events import SHARD
+
+DAY_PARTS = 8
 
 
 def deduplicate_events(events: DataFrame) -> DataFrame:
     """One row per distinct raw event, comparing every column and nested value.
 
-    NULLs compare equal for this purpose. Exact copies collapse in the
-    map-side partial aggregate, so a row delivered many times is not
-    shuffled many times.
+    NULLs compare equal for this purpose. Rows move once, to one of ``DAY_PARTS``
+    parts of their shard day, so the result can be stored by day as it lies.
     """
-    return events.distinct()
+    part = F.pmod(F.xxhash64(*events.columns), F.lit(DAY_PARTS))
+    return events.withColumn("_part", part).repartition(SHARD, "_part").distinct().drop("_part")
 
 
 def _reasons(*rules: tuple[str, Column]) -> Column:
