@@ -16,13 +16,12 @@ from functools import cached_property, lru_cache
 from itertools import pairwise
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from armature.llm.bpe import BytePairCoder, coder, vocabulary_path
-from armature.llm.words import Words, mix, text_chunks
+from armature.llm.words import Words, text_chunks
 from armature.session import ensure_checkpoint_dir, new_run_folder
 
 #: The chance of a symbol is that of its group times its own within the group.
@@ -32,13 +31,10 @@ SYMBOLS = GROUPS * MEMBERS
 WIDTH = 16
 CONTEXT = 8
 SCORED = 24
-#: The layer learns from this share of the windows of all texts, and from so many at least.
-TRAINED_SHARE = 0.01
+#: The layer sees every window of all texts once, and those of a small collection so often that it takes this many.
 LEAST_WINDOWS = 64_000
-PART_WINDOWS = 4_000
-STEPS = 500
 TURNS = 5
-TRAINED_WINDOWS = 48
+TRAINED_WINDOWS = 128
 SCORED_WINDOWS = 256
 FREQUENT_WORDS = 1_000_000
 PARTIAL_WORDS = 1_000_000
@@ -205,68 +201,51 @@ def untrained(rows: DataFrame, vocabulary_size: int, opens: np.ndarray, end: int
     return AttentionModel(symbol, within, opens, pairs, initial_weights())
 
 
-def descend(model: AttentionModel, rows: np.ndarray, turn: int, part: int) -> None:
-    """One turn's share of the training steps on some windows."""
-    random = np.random.default_rng([11, turn, part])
+def descend(model: AttentionModel, chunks: Iterable[np.ndarray], turn: int, passes: int) -> int:
+    """Training steps on all windows of all chunks; returns how many windows there were."""
+    random = np.random.default_rng([11, turn])
     moments = {name: [np.zeros_like(x), np.zeros_like(x)] for name, x in model.weights.items()}
-    for step in range(1, STEPS // TURNS + 1):
-        chosen = random.integers(0, len(rows), TRAINED_WINDOWS)
-        for name, gradient in gradients(model, rows[chosen]).items():
-            mean, square = moments[name]
-            mean += 0.1 * (gradient - mean)
-            square += 0.01 * (gradient * gradient - square)
-            pace = 0.01 * min(1, 2 * (1 - (turn * (STEPS // TURNS) + step) / (STEPS + 1)))
-            model.weights[name] -= pace * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-6)
-
-
-def _improve(model: AttentionModel, turn: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
-    def improve(own: pd.DataFrame) -> pd.DataFrame:
-        rows = np.frombuffer(b"".join(sorted(own["window"])), np.int32).reshape(-1, CONTEXT + SCORED)
+    pace, step, seen = 0.01 * min(1, 2 * (1 - turn / TURNS)), 0, 0
+    for rows in chunks:
+        seen += len(rows)
+        for _ in range(passes):
+            order = random.permutation(len(rows))
+            for first in range(0, len(rows), TRAINED_WINDOWS):
+                step += 1
+                for name, gradient in gradients(model, rows[order[first : first + TRAINED_WINDOWS]]).items():
+                    mean, square = moments[name]
+                    mean += 0.1 * (gradient - mean)
+                    square += 0.01 * (gradient * gradient - square)
+                    model.weights[name] -= pace * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-6)
+    return seen
+
+
+def _improve(model: AttentionModel, turn: int, passes: int) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def improve(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         changed = replace(model, weights={name: x.copy() for name, x in model.weights.items()})
-        descend(changed, rows, turn, int(own["part"].iloc[0]))
-        flat = np.concatenate([x.ravel() for x in changed.weights.values()])
-        return pd.DataFrame({"place": np.arange(len(flat)), "value": flat.astype(float)})
+        chunks = (windows([np.frombuffer(x, "<u4") for x in texts], model.symbol) for _, texts in text_chunks(batches, "ids", limit=1 << 20))
+        if seen := descend(changed, chunks, turn, passes):
+            flat = np.concatenate([x.ravel() for x in changed.weights.values()]).astype(float)
+            yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(flat))), pa.array(flat), pa.array(np.full(len(flat), seen))], ["place", "value", "n"])
 
     return improve
 
 
-def drawn_windows(rows: DataFrame, symbol: np.ndarray, share: float, parts: int) -> DataFrame:
-    """About ``share`` of the windows of all texts of ``rows`` (doc_id, ids), dealt over ``parts`` parts."""
+def train(model: AttentionModel, rows: DataFrame, passes: int) -> None:
+    """Fit the layer to every window of all ``rows`` (doc_id, ids), each seen ``passes`` times.
 
-    def draw(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, texts in text_chunks(batches, "ids", limit=1 << 20):
-            ids = [np.frombuffer(x, "<u4") for x in texts]
-            found = windows(ids, symbol)
-            counts = np.array([-(-len(x) // SCORED) for x in ids])
-            number = np.arange(len(found)) - np.repeat(np.cumsum(counts) - counts, counts)
-            text = mix(batch.column("doc_id").fill_null(0).to_numpy().astype(np.uint64))
-            draws = mix(np.repeat(text, counts) + number.astype(np.uint64))
-            chosen = draws / 2.0**64 < share
-            yield pa.RecordBatch.from_arrays(
-                [
-                    pa.array((mix(draws[chosen]) % np.uint64(parts)).astype(np.int32)),
-                    pa.array([x.tobytes() for x in found[chosen]], pa.binary()),
-                ],
-                ["part", "window"],
-            )
-
-    return rows.select("doc_id", "ids").mapInArrow(draw, "part int, window binary")
-
-
-def train(model: AttentionModel, drawn: DataFrame, parts: int) -> None:
-    """Fit the layer to windows (part, window) of ``parts`` parts, a task each.
-
-    In each turn every task takes steps from the same weights on its own windows; the
-    mean of their weights begins the next turn.
+    Each turn takes a share of the texts. Every task takes steps from the same weights
+    on its own texts; the mean of their weights begins the next turn.
     """
-    dealt = drawn.repartition(parts, "part").checkpoint()
+    mean = F.sum(F.col("value") * F.col("n")) / F.sum("n")
     for turn in range(TURNS):
-        found = dealt.groupBy("part").applyInPandas(_improve(model, turn), "place int, value double")
-        mean = found.groupBy("place").agg(F.avg("value").alias("value")).toPandas().sort_values("place")["value"].to_numpy(np.float32)
-        if not len(mean):
-            return
+        own = rows.where(F.pmod(F.xxhash64("doc_id", F.lit("turn")), F.lit(TURNS)) == turn).select("ids")
+        found = own.mapInArrow(_improve(model, turn, passes), "place long, value double, n long")
+        values = found.groupBy("place").agg(mean.alias("value")).toPandas().sort_values("place")["value"].to_numpy(np.float32)
+        if not len(values):
+            continue
         ends = np.cumsum([x.size for x in model.weights.values()])[:-1]
-        new = zip(model.weights.items(), np.split(mean, ends), strict=True)
+        new = zip(model.weights.items(), np.split(values, ends), strict=True)
         model.weights = {name: x.reshape(old.shape) for (name, old), x in new}
 
 
@@ -461,8 +440,8 @@ def score_texts(documents: DataFrame, learned: DataFrame, path: str) -> DataFram
     token, its end. Returns doc_id, n_tokens, n_known (tokens found in
     ``learned``), train_tokens, base_score (each token's add-one smoothed share)
     and score. Counts of words, subwords and symbol pairs cover all of ``learned``, and
-    the attention layer learns from windows drawn from all its texts but a few, which
-    serve to find the layer's weight.
+    the attention layer learns from every window of all its texts but a few, which serve
+    to find the layer's weight.
     """
     spark = documents.sparkSession
     ensure_checkpoint_dir(spark)
@@ -495,9 +474,7 @@ def score_texts(documents: DataFrame, learned: DataFrame, path: str) -> DataFram
     left_out = min(0.5, max(LEAST_WEIGHED / max(texts, 1), WEIGHED_SHARE))
     weighed = F.pmod(F.xxhash64("doc_id", F.lit("weight")), F.lit(1_000_000)) < int(left_out * 1_000_000)
     n_windows = encoded.agg(F.coalesce(F.sum(F.ceil(F.octet_length("ids") / (4 * SCORED))), F.lit(0))).first()[0]
-    share = min(1.0, max(LEAST_WINDOWS / max(n_windows, 1), TRAINED_SHARE))
-    parts = max(1, round(share * n_windows / PART_WINDOWS))
-    train(model, drawn_windows(encoded.where(~weighed), model.symbol, share, parts), parts)
+    train(model, encoded.where(~weighed), -(-LEAST_WINDOWS // max(n_windows, LEAST_WINDOWS // 500)))
     weight = fit_weight(learned.where(weighed), counts, model, known, path)
     shared = spark.sparkContext.broadcast((model, known))
 

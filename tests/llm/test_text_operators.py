@@ -287,6 +287,15 @@ def test_words_found_by_hash_have_the_subwords_of_their_text():
             assert ids.tolist() == [*np.frombuffer(coder.encode([plain])[0], "<u4").tolist(), end]
 
 
+def test_the_attention_layer_learns_from_every_window(monkeypatch):
+    seen = []
+    monkeypatch.setattr(attention, "gradients", lambda model, rows: seen.extend(rows[:, -1].tolist()) or {})
+    model = attention.AttentionModel(*[np.zeros(1)] * 4, weights={})
+    rows = np.arange(700 * 32).reshape(700, 32)
+    assert attention.descend(model, [rows[:300], rows[300:]], turn=0, passes=1) == 700
+    assert sorted(seen) == rows[:, -1].tolist()
+
+
 def test_slopes_of_the_attention_layer_match_differences():
     random = np.random.default_rng(3)
     symbol = np.arange(attention.SYMBOLS)
