@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, replace
-from functools import cached_property, lru_cache
+from functools import cached_property
 from itertools import pairwise
 
 import numpy as np
@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from armature.llm.bpe import BytePairCoder, coder, vocabulary_path
+from armature.llm.bpe import Subwords, coder, subwords, vocabulary_path
 from armature.llm.words import Words, text_chunks
 from armature.session import ensure_checkpoint_dir, new_run_folder
 
@@ -38,7 +38,6 @@ TRAINED_WINDOWS = 128
 SCORED_WINDOWS = 256
 FREQUENT_WORDS = 1_000_000
 PARTIAL_WORDS = 1_000_000
-HELD_WORDS = 1_500_000
 #: This share of the texts, and so many at least, are left out of the training to find the layer's weight.
 WEIGHED_SHARE = 0.002
 LEAST_WEIGHED = 150
@@ -289,59 +288,6 @@ def gradients(model: AttentionModel, rows: np.ndarray) -> dict[str, np.ndarray]:
     }
 
 
-class Subwords:
-    """Subword ids of words, each word with a space before it, A-Z in lower case.
-
-    A word is encoded when it is first met and then found by its hash. The words held
-    lie in a few flat arrays, and when they are too many the table starts anew.
-    """
-
-    def __init__(self, vocabulary: BytePairCoder):
-        self.vocabulary = vocabulary
-        self._start_anew()
-
-    def _start_anew(self) -> None:
-        self.hashes, self.starts, self.sizes = np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0, np.int64)
-        self.ids = np.array([self.vocabulary.special["<|endoftext|>"]], "<u4")
-
-    def _learn(self, words: Words, hashes: np.ndarray, places: np.ndarray) -> None:
-        """Add the words at ``places``, whose hashes are sorted and new."""
-        data = words.data.tobytes()
-        spans = zip(words.starts[places].tolist(), words.ends[places].tolist(), strict=True)
-        # An end mark that stands in a text is read as ordinary characters.
-        plain = [" " + data[a:b].lower().decode("utf-8", "replace").replace("<|", "<¦") for a, b in spans]
-        found = self.vocabulary.encode_parts(plain)
-        sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
-        at = np.searchsorted(self.hashes, hashes)
-        self.starts = np.insert(self.starts, at, len(self.ids) + np.cumsum(sizes) - sizes)
-        self.sizes, self.hashes = np.insert(self.sizes, at, sizes), np.insert(self.hashes, at, hashes)
-        self.ids = np.concatenate([self.ids, np.frombuffer(b"".join(found), "<u4")])
-
-    def of(self, words: Words) -> list[np.ndarray]:
-        """The ids of each text, and after them the end id."""
-        distinct, first, which = np.unique(words.hashes, return_index=True, return_inverse=True)
-        if len(self.hashes) > HELD_WORDS:
-            self._start_anew()
-        new = ~np.isin(distinct, self.hashes, assume_unique=True)
-        if new.any():
-            self._learn(words, distinct[new], first[new])
-        place = np.searchsorted(self.hashes, distinct)
-        ends = np.cumsum(words.counts + 1) - 1
-        starts, sizes = np.zeros(len(which) + len(ends), np.int64), np.ones(len(which) + len(ends), np.int64)
-        inside = np.ones(len(starts), bool)
-        inside[ends] = False
-        starts[inside], sizes[inside] = self.starts[place][which], self.sizes[place][which]
-        after = np.cumsum(sizes)
-        ids = self.ids[np.repeat(starts - after + sizes, sizes) + np.arange(after[-1] if len(after) else 0)]
-        return np.split(ids, after[ends[:-1]])
-
-
-@lru_cache(maxsize=1)
-def subwords(path: str) -> Subwords:
-    """The subwords of a vocabulary file, kept for the life of the worker."""
-    return Subwords(coder(path))
-
-
 def _encode(path: str) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, texts in text_chunks(batches, limit=1 << 20):

@@ -1,9 +1,9 @@
 """Byte-pair encoding and decoding in batched numpy merge rounds.
 
 Merges stay within pieces of text, and the pieces of many texts lie in one flat
-array of symbols. Each round looks all neighbouring pairs up by binary search over the
-sorted pair keys and merges, in every piece, its pair of lowest rank. Words
-seen before come from a bounded cache.
+array of symbols. Each round merges, in every piece, its pair of lowest rank, and looks
+the new neighbours up by binary search over the sorted pair keys. Words seen before
+come from a bounded cache.
 """
 
 from __future__ import annotations
@@ -13,15 +13,18 @@ import os
 import unicodedata
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
 
-from armature.llm.words import text_chunks
+from armature.llm.words import Words, text_chunks
 
 CACHED_WORDS = 1_200_000
+HELD_WORDS = 1_500_000
+BYTES_PER_STEP = 1 << 16
 NO_MERGE = np.iinfo(np.int64).max
 
 
@@ -57,11 +60,14 @@ class BytePairCoder:
         self.between_special = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")")
         self.folds = description["normalizer"] is not None
         contractions = "'s|'t|'re|'ve|'m|'ll|'d|"
-        self.pieces = regex.compile(
+        pattern = (
             contractions + r"\p{L}+|\p{N}|[^\s\p{L}\p{N}]+"
             if self.folds
             else contractions + r" ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-        ).findall
+        )
+        self.pieces = regex.compile(pattern).findall
+        self.pieces_of_lines = regex.compile(pattern + r"|\n").findall
+        self.unusual = regex.compile(r"<\||[^\S\n ]").search
         value = {x: b for b, x in enumerate(letters)}
         self.token_bytes = [b""] * self.size
         for token, i in vocabulary.items():
@@ -75,34 +81,92 @@ class BytePairCoder:
         """Ids of each non-empty piece, as little-endian unsigned 32-bit integers."""
         if not pieces:
             return []
-        data = np.frombuffer(b"".join(pieces), np.uint8)
         lengths = np.fromiter(map(len, pieces), np.int64, len(pieces))
-        symbols = self.first[data]
-        ends = np.cumsum(lengths) - 1
+        ids, sizes = self._merge(np.frombuffer(b"".join(pieces), np.uint8), lengths)
+        ids, bounds = ids.tobytes(), np.concatenate([[0], np.cumsum(sizes)]) * 4
+        return [ids[a:b] for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True)]
+
+    def _merge(self, data: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of non-empty pieces of the given lengths, piece after piece, and how many each has."""
+        firsts = np.searchsorted(np.cumsum(lengths), np.arange(0, len(data), BYTES_PER_STEP), side="right")
+        bounds = np.unique(np.append(firsts, len(lengths)))
+        bounds[0] = 0
+        ends = np.concatenate([[0], np.cumsum(lengths)])[bounds]
+        parts = [
+            self._merge_step(data[i:j], lengths[a:b])
+            for (a, b), (i, j) in zip(pairwise(bounds.tolist()), pairwise(ends.tolist()), strict=True)
+        ]
+        ids, sizes = zip(*parts, strict=True)
+        return np.concatenate(ids), np.concatenate(sizes)
+
+    def _ranks(self, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The rank of each pair of symbols, and the symbol it merges to."""
+        keys = left * self.size + right
+        found = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
+        return np.where(self.keys[found] == keys, self.rank[found], NO_MERGE), self.merged[found]
+
+    def _merge_step(self, data: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        symbols, ends = self.first[data], np.cumsum(lengths) - 1
         symbols[ends] = self.last[data[ends]]
-        piece = np.repeat(np.arange(len(pieces)), lengths)
+        piece = np.repeat(np.arange(len(lengths)), lengths)
+        # What each symbol and the next one merge to; the last one of a piece has no next.
+        rank, merged = self._ranks(symbols, np.append(symbols[1:], 0))
+        rank[ends] = NO_MERGE
         done: list[tuple[np.ndarray, np.ndarray]] = []
         while len(symbols):
-            keys = symbols[:-1] * self.size + symbols[1:]
-            found = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
-            known = (self.keys[found] == keys) & (piece[:-1] == piece[1:])
-            rank = np.append(np.where(known, self.rank[found], NO_MERGE), NO_MERGE)
             starts = np.flatnonzero(np.append(True, piece[1:] != piece[:-1]))
             lowest = np.repeat(np.minimum.reduceat(rank, starts), np.diff(starts, append=len(piece)))
             open_ = lowest < NO_MERGE
             done.append((piece[~open_], symbols[~open_]))
             # In a run such as a a a the pairs overlap: take every other one from the left.
             at = np.flatnonzero(open_ & (rank == lowest))
-            run = np.maximum.accumulate(np.where(np.diff(at, prepend=-2) != 1, at, 0)) if len(at) else at
+            if not len(at):
+                break
+            run = np.maximum.accumulate(np.where(np.diff(at, prepend=-2) != 1, at, 0))
             at = at[(at - run) % 2 == 0]
-            symbols[at] = self.merged[found[at]]
+            symbols[at] = merged[at]
+            # A merged pair ends its piece if its second symbol did.
+            last = np.append(piece[1:] != piece[:-1], True)[at + 1]
             open_[at + 1] = False
-            symbols, piece = symbols[open_], piece[open_]
+            place = np.cumsum(open_)[at] - 1
+            symbols, piece, rank, merged = symbols[open_], piece[open_], rank[open_], merged[open_]
+            rank[place[last]] = NO_MERGE
+            # Only pairs with a merged symbol have changed.
+            before = place[place > 0] - 1
+            changed = np.concatenate([place[~last], before[piece[before] == piece[before + 1]]])
+            rank[changed], merged[changed] = self._ranks(symbols[changed], symbols[changed + 1])
         piece, symbols = (np.concatenate(x) for x in zip(*done, strict=True))
-        order = np.argsort(piece, kind="stable")
-        ids = symbols[order].astype("<u4").tobytes()
-        bounds = np.concatenate([[0], np.cumsum(np.bincount(piece, minlength=len(pieces)))]) * 4
-        return [ids[a:b] for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True)]
+        return symbols[np.argsort(piece, kind="stable")].astype("<u4"), np.bincount(piece, minlength=len(lengths))
+
+    def encode_lines(self, text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Ids of the lines of a text, with the place and number of each line's ids.
+
+        Each line is one word, after one space if the vocabulary keeps white space.
+        """
+        unusual = []
+        if self.unusual(text):
+            # Special tokens and further white space: these lines are encoded apart.
+            lines = text.split("\n")
+            unusual = [i for i, x in enumerate(lines) if self.unusual(x)]
+            apart = self.encode_parts([lines[i] for i in unusual])
+            for i in unusual:
+                lines[i] = " x"
+            text = "\n".join(lines)
+        pieces = self.pieces_of_lines(self._fold(text))
+        data = np.frombuffer("".join(pieces).encode(), np.uint8)
+        ends = np.cumsum(np.fromiter(map(len, pieces), np.int64, len(pieces)))
+        if ends[-1] < len(data):
+            ends = np.append(np.flatnonzero((data & 0xC0) != 0x80), len(data))[ends]
+        lengths = np.diff(ends, prepend=0)
+        breaks = data[ends - 1] == ord("\n")
+        ids, sizes = self._merge(data[data != ord("\n")], lengths[~breaks])
+        sizes = np.bincount(np.cumsum(breaks)[~breaks], sizes, int(breaks.sum()) + 1).astype(np.int64)
+        starts = np.cumsum(sizes) - sizes
+        if unusual:
+            sizes[unusual] = [len(x) // 4 for x in apart]
+            starts[unusual] = len(ids) + np.cumsum(sizes[unusual]) - sizes[unusual]
+            ids = np.concatenate([ids, np.frombuffer(b"".join(apart), "<u4")])
+        return ids, starts, sizes
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text, as little-endian unsigned 32-bit integers.
@@ -158,12 +222,70 @@ class BytePairCoder:
         return b"".join(map(self.token_bytes.__getitem__, tokens)).decode("utf-8", "replace")
 
 
+class Subwords:
+    """Subword ids of words, found by the word's hash once it has been encoded.
+
+    The words held lie in a few flat arrays, and when they are too many the table
+    starts anew. ``end`` follows each text. With ``plain`` a word has A-Z in lower case
+    and a space before it, and an end mark that stands in a text is read as ordinary
+    characters; otherwise words are read as they stand.
+    """
+
+    def __init__(self, vocabulary: BytePairCoder, end: int | None = None, plain: bool = True):
+        self.vocabulary, self.plain = vocabulary, plain
+        self.end = vocabulary.special["<|endoftext|>"] if end is None else end
+        self._start_anew()
+
+    def _start_anew(self) -> None:
+        self.hashes, self.starts, self.sizes = np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0, np.int64)
+        self.ids = np.array([self.end], "<u4")
+
+    def _learn(self, words: Words, hashes: np.ndarray, places: np.ndarray) -> None:
+        """Add the words at ``places``, whose hashes are sorted and new."""
+        data = words.data.tobytes()
+        spans = zip(words.starts[places].tolist(), words.ends[places].tolist(), strict=True)
+        text = (b"\n " if self.plain else b"\n").join([data[a:b] for a, b in spans])
+        if self.plain:
+            text = b" " + text.lower().replace(b"<|", "<¦".encode())
+        ids, starts, sizes = self.vocabulary.encode_lines(text.decode("utf-8", "replace"))
+        at = np.searchsorted(self.hashes, hashes)
+        self.starts = np.insert(self.starts, at, len(self.ids) + starts)
+        self.sizes, self.hashes = np.insert(self.sizes, at, sizes), np.insert(self.hashes, at, hashes)
+        self.ids = np.concatenate([self.ids, ids])
+
+    def of(self, words: Words) -> list[np.ndarray]:
+        """The ids of each text, and after them the end id."""
+        distinct, first, which = np.unique(words.hashes, return_index=True, return_inverse=True)
+        if len(self.hashes) > HELD_WORDS:
+            self._start_anew()
+        place = np.searchsorted(self.hashes, distinct)
+        new = np.append(self.hashes, np.uint64(0))[place] != distinct
+        new |= place == len(self.hashes)
+        if new.any():
+            self._learn(words, distinct[new], first[new])
+            place = np.searchsorted(self.hashes, distinct)
+        ends = np.cumsum(words.counts + 1) - 1
+        starts, sizes = np.zeros(len(which) + len(ends), np.int64), np.ones(len(which) + len(ends), np.int64)
+        inside = np.ones(len(starts), bool)
+        inside[ends] = False
+        starts[inside], sizes[inside] = self.starts[place][which], self.sizes[place][which]
+        after = np.cumsum(sizes)
+        ids = self.ids[np.repeat(starts - after + sizes, sizes) + np.arange(after[-1] if len(after) else 0)]
+        return np.split(ids, after[ends[:-1]])
+
+
 @lru_cache(maxsize=2)
 def coder(path: str) -> BytePairCoder:
     """The coder of a vocabulary file, kept for the life of the worker."""
     return BytePairCoder(path)
 
 
+@lru_cache(maxsize=1)
+def subwords(path: str, end: int | None = None, plain: bool = True) -> Subwords:
+    """The subwords of a vocabulary file, kept for the life of the worker."""
+    return Subwords(coder(path), end, plain)
+
+
 def vocabulary_path(name: str) -> str:
     """A vocabulary file in the folder that TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], name)

@@ -19,8 +19,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from armature.llm.bpe import coder, vocabulary_path
-from armature.llm.words import text_chunks
+from armature.llm.bpe import subwords, vocabulary_path
+from armature.llm.words import Words, text_chunks
 from armature.session import ensure_checkpoint_dir
 
 SEQUENCE_TOKENS = 2048
@@ -34,12 +34,12 @@ def cut_documents(documents: DataFrame, path: str, capacity: int = SEQUENCE_TOKE
     """Pieces of at most ``capacity`` tokens of every document, each closed by an end token."""
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary, end = coder(path), END_OF_DOCUMENT.to_bytes(4, "little")
+        # This vocabulary drops white space, so each word has its ids wherever it stands.
+        vocabulary = subwords(path, END_OF_DOCUMENT, plain=False)
         for batch, texts in text_chunks(batches, limit=1 << 20):
             rows = []
-            encoded = vocabulary.encode([x.decode("utf-8", "replace") for x in texts])
-            for doc_id, ids in zip(batch.column("doc_id").to_pylist(), encoded, strict=True):
-                ids += end
+            for doc_id, found in zip(batch.column("doc_id").to_pylist(), vocabulary.of(Words(texts)), strict=True):
+                ids = found.tobytes()
                 for start in range(0, len(ids), 4 * capacity):
                     piece = ids[start : start + 4 * capacity]
                     rows.append((doc_id, start // 4, len(piece) // 4, zlib.crc32(piece), len(ids) // 4))

@@ -146,6 +146,22 @@ def test_encoding_equals_the_library(name):
             assert own.decode(ids) == text
 
 
+def test_words_are_encoded_once_and_then_found(monkeypatch):
+    from tokenizers import Tokenizer
+
+    path = bpe.vocabulary_path("word_bpe_49k.json")
+    library, coder = Tokenizer.from_file(path), bpe.BytePairCoder(path)
+    held, learned = bpe.Subwords(coder, packing.END_OF_DOCUMENT, plain=False), []
+    encode = coder.encode_lines
+    monkeypatch.setattr(coder, "encode_lines", lambda text: learned.extend(text.split("\n")) or encode(text))
+    # Made-up texts with special tokens, rare white space, and characters that combine or change in lower case.
+    odd = ["aaaaaaa a\u3000b <|endoftext|>x", "e\u0301 ΟΔΟΣ İ it's", "", "WE'LL 12½ \x85 東京!! aaaaaaa"]
+    for texts in (odd, odd[::-1], [x or "" for x in TEXTS]):
+        for text, ids in zip(texts, held.of(Words([x.encode() for x in texts])), strict=True):
+            assert ids.tolist() == [*library.encode(text, add_special_tokens=False).ids, packing.END_OF_DOCUMENT]
+    assert len(learned) == len(set(learned)) == len({y for x in [*odd, *TEXTS] for y in WORD.findall(x or "")})
+
+
 def test_packing_places_every_token_once(texts):
     rows = packing.pack_documents(texts, bpe.vocabulary_path("word_bpe_49k.json")).toPandas()
     assert set(rows.doc_id) == set(range(len(TEXTS)))
