@@ -42,6 +42,8 @@ PARTIAL_WORDS = 1_000_000
 WEIGHED_SHARE = 0.002
 LEAST_WEIGHED = 150
 LAST = SYMBOLS - 1
+#: Which inputs of a window each target may see.
+SEEN = np.tri(SCORED, CONTEXT + SCORED - 1, CONTEXT - 1, dtype=np.float32)
 
 
 @dataclass
@@ -62,13 +64,14 @@ class AttentionModel:
         """What the layer makes of the last ``SCORED`` inputs of every window, each seeing those before it."""
         w = self.weights
         x = w["symbols"][inputs] + w["places"]
-        late = x[:, CONTEXT - 1 :]
-        q, k, v = late @ w["query"], x @ w["key"], x @ w["value"]
+        late = np.ascontiguousarray(x[:, CONTEXT - 1 :])
+        q, k, v = _times(late, w["query"]), _times(x, w["key"]), _times(x, w["value"])
         attention = q @ k.transpose(0, 2, 1)
         np.exp(np.clip(attention, -30, 30, out=attention), out=attention)
-        attention *= np.tri(SCORED, inputs.shape[1], CONTEXT - 1, dtype=np.float32)
-        attention /= attention.sum(axis=2, keepdims=True)
-        return late + attention @ v, {"x": x, "q": q, "k": k, "v": v, "attention": attention}
+        attention *= SEEN
+        attention /= _times(attention, np.ones((attention.shape[2], 1), attention.dtype))
+        mixed = attention @ v
+        return late + mixed, {"x": x, "late": late, "q": q, "k": k, "v": v, "attention": attention, "mixed": mixed}
 
     def chances(self, hidden: np.ndarray, before: np.ndarray, wanted: np.ndarray) -> Chances:
         """Chances of all groups, and of all members of each wanted symbol's group."""
@@ -115,6 +118,11 @@ class Chances:
     bounds: list[int]
 
 
+def _times(rows: np.ndarray, matrix: np.ndarray) -> np.ndarray:
+    """Every row of every window times the matrix, in one product."""
+    return (rows.reshape(-1, len(matrix)) @ matrix).reshape(*rows.shape[:-1], -1)
+
+
 def _shares(log_odds: np.ndarray) -> np.ndarray:
     odds = np.exp(np.clip(log_odds, -80, 80, out=log_odds), out=log_odds)
     odds /= (odds @ np.ones(odds.shape[1], odds.dtype))[:, None]
@@ -266,21 +274,24 @@ def gradients(model: AttentionModel, rows: np.ndarray) -> dict[str, np.ndarray]:
     of_late = np.zeros_like(late)
     back[order] = back.copy()
     of_late.reshape(-1, WIDTH)[real] = groups @ w["groups"].T + back
-    of_attention = of_late @ at["v"].transpose(0, 2, 1)
-    of_scores = at["attention"] * (of_attention - (of_attention * at["attention"]).sum(axis=2, keepdims=True))
+    of_scores = of_late @ at["v"].transpose(0, 2, 1)
+    of_scores -= _times(of_late * at["mixed"], np.ones((WIDTH, 1), of_late.dtype))
+    of_scores *= at["attention"]
     of_query = of_scores @ at["k"]
     of_key, of_value = of_scores.transpose(0, 2, 1) @ at["q"], at["attention"].transpose(0, 2, 1) @ of_late
-    of_x = of_key @ w["key"].T + of_value @ w["value"].T
-    of_x[:, CONTEXT - 1 :] += of_late + of_query @ w["query"].T
+    of_x = _times(of_key, w["key"].T) + _times(of_value, w["value"].T)
+    of_x[:, CONTEXT - 1 :] += of_late + _times(of_query, w["query"].T)
     flat = lambda x: x.reshape(-1, WIDTH)
-    by_symbol = np.argsort(inputs, axis=None, kind="stable")
-    seen, firsts = np.unique(inputs.ravel()[by_symbol], return_index=True)
+    # Short integers are sorted by counting.
+    by_symbol = np.argsort(inputs.astype(np.uint16), axis=None, kind="stable")
+    counts = np.bincount(inputs.ravel(), minlength=SYMBOLS)
+    seen = np.flatnonzero(counts)
     of_symbols = np.zeros_like(w["symbols"])
-    of_symbols[seen] = np.add.reduceat(flat(of_x)[by_symbol], firsts)
+    of_symbols[seen] = np.add.reduceat(flat(of_x)[by_symbol], (np.cumsum(counts) - counts)[seen])
     return {
         "symbols": of_symbols,
         "places": of_x.sum(axis=0),
-        "query": flat(at["x"][:, CONTEXT - 1 :]).T @ flat(of_query),
+        "query": flat(at["late"]).T @ flat(of_query),
         "key": flat(at["x"]).T @ flat(of_key),
         "value": flat(at["x"]).T @ flat(of_value),
         "groups": hidden.T @ groups,
