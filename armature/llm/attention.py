@@ -13,7 +13,6 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, replace
 from functools import cached_property
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -36,6 +35,8 @@ LEAST_WINDOWS = 64_000
 TURNS = 5
 TRAINED_WINDOWS = 128
 SCORED_WINDOWS = 256
+#: Targets of one group are multiplied by its weights so many at a time.
+TILE = 32
 FREQUENT_WORDS = 1_000_000
 PARTIAL_WORDS = 1_000_000
 #: This share of the texts, and so many at least, are left out of the training to find the layer's weight.
@@ -44,6 +45,8 @@ LEAST_WEIGHED = 150
 LAST = SYMBOLS - 1
 #: Which inputs of a window each target may see.
 SEEN = np.tri(SCORED, CONTEXT + SCORED - 1, CONTEXT - 1, dtype=np.float32)
+#: Where each symbol's weights lie in a flat array.
+PLACES = np.arange(SYMBOLS * WIDTH).reshape(SYMBOLS, WIDTH)
 
 
 @dataclass
@@ -63,27 +66,28 @@ class AttentionModel:
     def attend(self, inputs: np.ndarray) -> tuple[np.ndarray, dict[str, np.ndarray]]:
         """What the layer makes of the last ``SCORED`` inputs of every window, each seeing those before it."""
         w = self.weights
-        x = w["symbols"][inputs] + w["places"]
+        x = np.take(w["symbols"], inputs, axis=0)
+        x += w["places"]
         late = np.ascontiguousarray(x[:, CONTEXT - 1 :])
-        q, k, v = _times(late, w["query"]), _times(x, w["key"]), _times(x, w["value"])
-        attention = q @ k.transpose(0, 2, 1)
-        np.exp(np.clip(attention, -30, 30, out=attention), out=attention)
-        attention *= SEEN
-        attention /= _times(attention, np.ones((attention.shape[2], 1), attention.dtype))
-        mixed = attention @ v
-        return late + mixed, {"x": x, "late": late, "q": q, "k": k, "v": v, "attention": attention, "mixed": mixed}
-
-    def chances(self, hidden: np.ndarray, before: np.ndarray, wanted: np.ndarray) -> Chances:
-        """Chances of all groups, and of all members of each wanted symbol's group."""
-        w, group = self.weights, (wanted // MEMBERS).astype(np.uint8)
-        order = np.argsort(group, kind="stable")
-        group, hidden_by_group = group[order], hidden[order]
-        bounds = np.searchsorted(group, np.arange(GROUPS + 1)).tolist()
-        members = self.pairs.reshape(SYMBOLS, GROUPS, MEMBERS)[before[order], group]
-        for g, (a, b) in enumerate(pairwise(bounds)):
-            members[a:b] += hidden_by_group[a:b] @ w["members"][g]
-        groups = hidden @ w["groups"] + self.group_pairs[before]
-        return Chances(_shares(groups), _shares(members), order, bounds)
+        # Late inputs meet the others through the product of query and key, and values are made of what they have seen.
+        asked, turned = _times(late, w["query"] @ w["key"].T), np.ascontiguousarray(x.transpose(0, 2, 1))
+        odds = _odds(asked @ turned, 30)
+        odds *= SEEN
+        total = _times(odds, np.ones((odds.shape[2], 1), odds.dtype))
+        seen = odds @ x
+        seen /= total
+        hidden = _times(seen, w["value"])
+        hidden += late
+        return hidden, {"x": x, "turned": turned, "late": late, "asked": asked, "odds": odds, "total": total, "seen": seen}
+
+    def odds(self, hidden: np.ndarray, targets: Targets) -> tuple[np.ndarray, np.ndarray]:
+        """Odds of all groups, and of all members of each target's group."""
+        tiles = hidden.reshape(-1, TILE, WIDTH) @ np.take(self.weights["members"], targets.groups, axis=0)
+        members = tiles.reshape(-1, MEMBERS)
+        members += np.take(self.pairs.reshape(-1, MEMBERS), targets.pair_places, axis=0)
+        groups = hidden @ self.weights["groups"]
+        groups += np.take(self.group_pairs, targets.before, axis=0)
+        return _odds(groups, 80), _odds(members, 80)
 
     @cached_property
     def group_pairs(self) -> np.ndarray:
@@ -95,27 +99,59 @@ class AttentionModel:
         rows = windows(texts, self.symbol)
         found = []
         for first in range(0, len(rows), SCORED_WINDOWS):
-            inputs, before, wanted, real = _targets(rows[first : first + SCORED_WINDOWS])
-            chances = self.chances(self.attend(inputs)[0].reshape(-1, WIDTH)[real], before, wanted)
-            of_member = np.empty(len(wanted), chances.members.dtype)
-            at = np.arange(len(wanted))
-            of_member[chances.order] = chances.members[at, wanted[chances.order] % MEMBERS]
-            found.append(np.log(of_member * chances.groups[at, wanted // MEMBERS]))
+            some = rows[first : first + SCORED_WINDOWS]
+            targets = sort_targets(some)
+            hidden = self.attend(targets.inputs)[0].reshape(-1, WIDTH)
+            groups, members = self.odds(np.take(hidden, targets.at, axis=0), targets)
+            of_group = np.take(groups, targets.group_places) / _sums(groups)
+            of_member = np.take(members, targets.member_places) / _sums(members)
+            found.append(np.take(np.log(of_group * of_member), targets.rows[some[:, CONTEXT:].ravel() >= 0]))
         return np.concatenate(found) + self.within[np.concatenate(texts)]
 
 
 @dataclass
-class Chances:
-    """Per target the chances of the groups, and those of its group's members.
-
-    The rows of ``members`` are sorted by group: ``order`` holds their targets and
-    ``bounds`` where each group's rows begin.
+class Targets:
+    """The inputs of some windows, and their targets sorted by group.
+
+    The targets of a group fill tiles of ``TILE`` rows, the last of them in part:
+    ``real`` marks the rows that hold a target. ``groups`` has each tile's group. Each
+    row has its place ``at`` among the windows' targets and the symbol ``before`` it.
+    ``pair_places``, ``group_places`` and ``member_places`` tell where its pairs, its group
+    and its member lie in flat arrays. ``rows`` has the row of each of the windows' places;
+    one without a target has the last row, which holds none.
     """
 
+    inputs: np.ndarray
     groups: np.ndarray
-    members: np.ndarray
-    order: np.ndarray
-    bounds: list[int]
+    real: np.ndarray
+    at: np.ndarray
+    before: np.ndarray
+    pair_places: np.ndarray
+    group_places: np.ndarray
+    member_places: np.ndarray
+    rows: np.ndarray
+
+
+def sort_targets(windows_: np.ndarray) -> Targets:
+    """The inputs and targets of some windows; places behind a text's end hold no target."""
+    inputs, wanted = np.maximum(windows_[:, :-1], 0), windows_[:, CONTEXT:].ravel()
+    # Short integers are sorted by counting.
+    group = (wanted // MEMBERS).astype(np.int8)
+    counts = np.bincount(group + 1, minlength=GROUPS + 1)
+    order = np.argsort(group, kind="stable")[counts[0] :]
+    counts = counts[1:]
+    tiles = -(-counts // TILE)
+    tiles[-1] += 1
+    size = tiles.sum() * TILE
+    own = np.arange(len(order)) + np.repeat((np.cumsum(tiles) - tiles) * TILE - np.cumsum(counts) + counts, counts)
+    at, real, rows = np.zeros(size, np.int64), np.zeros(size, bool), np.full(len(wanted), size - 1)
+    at[own], real[own], rows[order] = order, True, own
+    groups = np.repeat(np.arange(GROUPS), tiles)
+    by_row, each, before = np.repeat(groups, TILE), np.arange(size), np.take(inputs[:, CONTEXT - 1 :].ravel(), at)
+    return Targets(
+        inputs, groups, real, at, before, before * GROUPS + by_row, each * GROUPS + by_row,
+        each * MEMBERS + np.take(wanted, at) % MEMBERS, rows,
+    )
 
 
 def _times(rows: np.ndarray, matrix: np.ndarray) -> np.ndarray:
@@ -123,10 +159,13 @@ def _times(rows: np.ndarray, matrix: np.ndarray) -> np.ndarray:
     return (rows.reshape(-1, len(matrix)) @ matrix).reshape(*rows.shape[:-1], -1)
 
 
-def _shares(log_odds: np.ndarray) -> np.ndarray:
-    odds = np.exp(np.clip(log_odds, -80, 80, out=log_odds), out=log_odds)
-    odds /= (odds @ np.ones(odds.shape[1], odds.dtype))[:, None]
-    return odds
+def _odds(log_odds: np.ndarray, limit: float) -> np.ndarray:
+    """The odds, written over their logarithms."""
+    return np.exp(np.clip(log_odds, -limit, limit, out=log_odds), out=log_odds)
+
+
+def _sums(rows: np.ndarray) -> np.ndarray:
+    return rows @ np.ones(rows.shape[1], rows.dtype)
 
 
 def windows(texts: list[np.ndarray], symbol: np.ndarray) -> np.ndarray:
@@ -146,13 +185,6 @@ def windows(texts: list[np.ndarray], symbol: np.ndarray) -> np.ndarray:
     return stream[first[:, None] + np.arange(CONTEXT + SCORED)]
 
 
-def _targets(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """The inputs of some windows; their targets, the symbols before these, and which places are targets."""
-    inputs, targets = np.maximum(rows[:, :-1], 0), rows[:, CONTEXT:].ravel()
-    real = targets >= 0
-    return inputs, inputs[:, CONTEXT - 1 :].ravel()[real], targets[real], real
-
-
 def tally(rows: DataFrame, size: int, numbers: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
     """How often each number below ``size`` occurs among ``numbers`` of the subword ids of all rows."""
 
@@ -221,9 +253,16 @@ def descend(model: AttentionModel, chunks: Iterable[np.ndarray], turn: int, pass
                 step += 1
                 for name, gradient in gradients(model, rows[order[first : first + TRAINED_WINDOWS]]).items():
                     mean, square = moments[name]
-                    mean += 0.1 * (gradient - mean)
-                    square += 0.01 * (gradient * gradient - square)
-                    model.weights[name] -= pace * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-6)
+                    mean *= 0.9
+                    mean += 0.1 * gradient
+                    square *= 0.99
+                    square += 0.01 * gradient * gradient
+                    change = np.sqrt(square)
+                    change /= (1 - 0.99**step) ** 0.5
+                    change += 1e-6
+                    np.divide(mean, change, out=change)
+                    change *= pace / (1 - 0.9**step)
+                    model.weights[name] -= change
     return seen
 
 
@@ -258,52 +297,54 @@ def train(model: AttentionModel, rows: DataFrame, passes: int) -> None:
 
 def gradients(model: AttentionModel, rows: np.ndarray) -> dict[str, np.ndarray]:
     """Slopes of the mean negative log probability of the targets of some windows."""
-    w, (inputs, before, wanted, real) = model.weights, _targets(rows)
-    late, at = model.attend(inputs)
-    hidden = late.reshape(-1, WIDTH)[real]
-    chances = model.chances(hidden, before, wanted)
-    groups, members, order, each = chances.groups, chances.members, chances.order, np.arange(len(wanted))
-    groups[each, wanted // MEMBERS] -= 1
-    members[each, wanted[order] % MEMBERS] -= 1
-    groups /= len(wanted)
-    members /= len(wanted)
-    by_group, of_members, back = hidden[order], np.zeros_like(w["members"]), np.empty_like(hidden)
-    for g, (a, b) in enumerate(pairwise(chances.bounds)):
-        of_members[g] = by_group[a:b].T @ members[a:b]
-        back[a:b] = members[a:b] @ w["members"][g].T
-    of_late = np.zeros_like(late)
-    back[order] = back.copy()
-    of_late.reshape(-1, WIDTH)[real] = groups @ w["groups"].T + back
-    of_scores = of_late @ at["v"].transpose(0, 2, 1)
-    of_scores -= _times(of_late * at["mixed"], np.ones((WIDTH, 1), of_late.dtype))
-    of_scores *= at["attention"]
-    of_query = of_scores @ at["k"]
-    of_key, of_value = of_scores.transpose(0, 2, 1) @ at["q"], at["attention"].transpose(0, 2, 1) @ of_late
-    of_x = _times(of_key, w["key"].T) + _times(of_value, w["value"].T)
-    of_x[:, CONTEXT - 1 :] += of_late + _times(of_query, w["query"].T)
+    w, targets = model.weights, sort_targets(rows)
+    late, at = model.attend(targets.inputs)
+    hidden = np.take(late.reshape(-1, WIDTH), targets.at, axis=0)
+    groups, members = model.odds(hidden, targets)
+    share = targets.real / late.dtype.type(np.count_nonzero(targets.real))
+    for odds, places in ((groups, targets.group_places), (members, targets.member_places)):
+        odds *= (share / _sums(odds))[:, None]
+        odds.ravel()[places] -= share
+    tiles = members.reshape(-1, TILE, MEMBERS)
+    back = (tiles @ np.take(w["members"].transpose(0, 2, 1), targets.groups, axis=0)).reshape(-1, WIDTH)
+    back += groups @ w["groups"].T
+    by_tile = hidden.reshape(-1, TILE, WIDTH).transpose(0, 2, 1) @ tiles
+    of_group = (targets.groups == np.arange(GROUPS)[:, None]).astype(late.dtype)
+    of_members = (of_group @ by_tile.reshape(len(by_tile), -1)).reshape(w["members"].shape)
+    of_late = np.take(back, targets.rows, axis=0).reshape(late.shape)
+
+    of_seen = _times(of_late, w["value"].T)
+    of_seen /= at["total"]
+    of_scores = of_seen @ at["turned"]
+    of_scores -= _times(of_seen * at["seen"], np.ones((WIDTH, 1), late.dtype))
+    of_scores *= at["odds"]
+    of_asked = of_scores @ at["x"]
+    of_x = at["odds"].transpose(0, 2, 1) @ of_seen
+    of_x += of_scores.transpose(0, 2, 1) @ at["asked"]
     flat = lambda x: x.reshape(-1, WIDTH)
-    # Short integers are sorted by counting.
-    by_symbol = np.argsort(inputs.astype(np.uint16), axis=None, kind="stable")
-    counts = np.bincount(inputs.ravel(), minlength=SYMBOLS)
-    seen = np.flatnonzero(counts)
+    of_value, of_product = flat(at["seen"]).T @ flat(of_late), flat(at["late"]).T @ flat(of_asked)
+    of_late += _times(of_asked, w["key"] @ w["query"].T)
+    of_x[:, CONTEXT - 1 :] += of_late
     of_symbols = np.zeros_like(w["symbols"])
-    of_symbols[seen] = np.add.reduceat(flat(of_x)[by_symbol], (np.cumsum(counts) - counts)[seen])
+    np.add.at(of_symbols.ravel(), np.take(PLACES, targets.inputs, axis=0).ravel(), of_x.ravel())
     return {
         "symbols": of_symbols,
         "places": of_x.sum(axis=0),
-        "query": flat(at["late"]).T @ flat(of_query),
-        "key": flat(at["x"]).T @ flat(of_key),
-        "value": flat(at["x"]).T @ flat(of_value),
+        "query": of_product @ w["key"],
+        "key": of_product.T @ w["query"],
+        "value": of_value,
         "groups": hidden.T @ groups,
         "members": of_members,
     }
 
 
 def _encode(path: str) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Adds the subword ids of each text."""
+
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, texts in text_chunks(batches, limit=1 << 20):
             ids = [x.tobytes() for x in subwords(path).of(Words(texts, fold_case=True))]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(ids, pa.binary())], ["doc_id", "ids"])
+            yield batch.append_column("ids", pa.array(ids, pa.binary()))
 
     return encode
 
@@ -362,24 +403,28 @@ def word_chances(model: AttentionModel, ids: list[np.ndarray]) -> np.ndarray:
     return np.exp(np.add.reduceat(spent, np.flatnonzero(model.opens[np.concatenate(ids)])))
 
 
-def fit_weight(learned: DataFrame, counts: DataFrame, model: AttentionModel, known: WordCounts, path: str) -> float:
-    """The model's weight that makes the texts of ``learned`` likeliest, to two hundredths.
+def _ids(batch: pa.RecordBatch) -> list[np.ndarray]:
+    return [np.frombuffer(x, "<u4") for x in batch.column("ids").to_pylist()]
+
+
+def fit_weight(learned: DataFrame, counts: DataFrame, model: AttentionModel, known: WordCounts) -> float:
+    """The model's weight that makes the texts of ``learned`` (text, ids) likeliest, to two hundredths.
 
     A word's own occurrence is taken off its count.
     """
 
     def measure(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, texts in text_chunks(batches, limit=1 << 20):
+        for batch, texts in text_chunks(batches, limit=1 << 20):
             parts = Words(texts, fold_case=True)
             ends = np.cumsum(parts.counts + 1) - 1
             inside = np.ones(len(parts.hashes) + len(ends), bool)
             inside[ends] = False
             words, n = np.zeros(len(inside), np.int64), np.full(len(inside), float(known.texts))
             words[inside], n[inside] = parts.hashes.view(np.int64), known.find(parts.hashes)
-            chances = word_chances(model, subwords(path).of(parts))
+            chances = word_chances(model, _ids(batch))
             yield pa.RecordBatch.from_arrays([pa.array(words), pa.array(n), pa.array(chances)], ["word", "n", "chance"])
 
-    measured = learned.select("text").mapInArrow(measure, "word long, n double, chance double").checkpoint()
+    measured = learned.select("text", "ids").mapInArrow(measure, "word long, n double, chance double").checkpoint()
     rare = measured.where("n = 0").drop("n").join(counts, "word").select("n", "chance")
     share = F.greatest("n", F.lit(1)) / float(known.total + known.distinct + 1)
     weights = [i / 50 for i in range(1, 50)]
@@ -400,7 +445,18 @@ def score_texts(documents: DataFrame, learned: DataFrame, path: str) -> DataFram
     the attention layer learns from every window of all its texts but a few, which serve
     to find the layer's weight.
     """
-    spark = documents.sparkSession
+    marked = documents.select("doc_id", "text", F.lit(True).alias("scored"), F.lit(False).alias("learned")).union(
+        learned.select("doc_id", "text", F.lit(False), F.lit(True))
+    )
+    return score_marked_texts(marked, path)
+
+
+def score_marked_texts(marked: DataFrame, path: str) -> DataFrame:
+    """``score_texts`` for one table whose columns ``scored`` and ``learned`` mark the rows of either kind.
+
+    A row of both kinds is encoded once.
+    """
+    spark, learned = marked.sparkSession, marked.where("learned")
     ensure_checkpoint_dir(spark)
     folder = new_run_folder(spark, "text_scores")
     learned.select("text").mapInArrow(_count_words, "word long, n long").groupBy("word").agg(
@@ -424,15 +480,18 @@ def score_texts(documents: DataFrame, learned: DataFrame, path: str) -> DataFram
     end = vocabulary.special["<|endoftext|>"]
     opens = np.array([x[:1] == b" " for x in vocabulary.token_bytes])
     opens[end] = True
-    learned.select("doc_id", "text").mapInArrow(_encode(path), "doc_id long, ids binary").write.parquet(f"{folder}/subwords")
+    marked.select("doc_id", "scored", "learned", "text").mapInArrow(
+        _encode(path), "doc_id long, scored boolean, learned boolean, text string, ids binary"
+    ).write.option("compression", "zstd").parquet(f"{folder}/subwords")
     encoded = spark.read.parquet(f"{folder}/subwords")
-    model = untrained(encoded, vocabulary.size, opens, end)
+    trained = encoded.where("learned")
+    model = untrained(trained, vocabulary.size, opens, end)
     # At most half of a small collection is left out of the training.
     left_out = min(0.5, max(LEAST_WEIGHED / max(texts, 1), WEIGHED_SHARE))
     weighed = F.pmod(F.xxhash64("doc_id", F.lit("weight")), F.lit(1_000_000)) < int(left_out * 1_000_000)
-    n_windows = encoded.agg(F.coalesce(F.sum(F.ceil(F.octet_length("ids") / (4 * SCORED))), F.lit(0))).first()[0]
-    train(model, encoded.where(~weighed), -(-LEAST_WINDOWS // max(n_windows, LEAST_WINDOWS // 500)))
-    weight = fit_weight(learned.where(weighed), counts, model, known, path)
+    n_windows = trained.agg(F.coalesce(F.sum(F.ceil(F.octet_length("ids") / (4 * SCORED))), F.lit(0))).first()[0]
+    train(model, trained.where(~weighed), -(-LEAST_WINDOWS // max(n_windows, LEAST_WINDOWS // 500)))
+    weight = fit_weight(trained.where(weighed), counts, model, known)
     shared = spark.sparkContext.broadcast((model, known))
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -441,11 +500,11 @@ def score_texts(documents: DataFrame, learned: DataFrame, path: str) -> DataFram
             parts = Words(texts_, fold_case=True)
             n = own_words.find(parts.hashes)
             hit = n > 0
-            by_model = word_chances(own_model, subwords(path).of(parts))
+            by_model = word_chances(own_model, _ids(batch))
             mixed = np.log10(weight * by_model + (1 - weight) * own_words.shares(n, parts.counts))
             firsts = np.cumsum(parts.counts + 1) - 1 - parts.counts
             inside = np.ones(len(by_model), bool)
-            inside[np.cumsum(parts.counts + 1) - 1] = False
+            inside[firsts + parts.counts] = False
             rare = pa.StructArray.from_arrays(
                 [pa.array(parts.hashes[~hit].view(np.int64)), pa.array(by_model[inside][~hit])], ["word", "chance"]
             )
@@ -465,7 +524,7 @@ def score_texts(documents: DataFrame, learned: DataFrame, path: str) -> DataFram
             )
 
     schema = "doc_id long, n_tokens long, n_known long, smoothed double, score double, rare array<struct<word: long, chance: double>>"
-    documents.select("doc_id", "text").mapInArrow(score, schema).write.parquet(f"{folder}/texts")
+    encoded.where("scored").select("doc_id", "text", "ids").mapInArrow(score, schema).write.parquet(f"{folder}/texts")
     scored = spark.read.parquet(f"{folder}/texts")
     # Words beyond the broadcast table meet their counts in a join.
     mixed = lambda n: F.log10(weight * F.col("chance") + (1 - weight) * (n + 1) / float(total + distinct + 1))
@@ -494,7 +553,8 @@ def document_scores(spark: SparkSession, root: str) -> DataFrame:
     """
     documents = spark.read.parquet(f"{root}/documents.parquet")
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
-    scores = score_texts(documents, documents.where(~held_out), vocabulary_path("byte_bpe_50k.json"))
+    marked = documents.select("doc_id", "text", F.lit(True).alias("scored"), (~held_out).alias("learned"))
+    scores = score_marked_texts(marked, vocabulary_path("byte_bpe_50k.json"))
     return scores.withColumn("held_out", held_out).select(
         "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"
     )

@@ -283,6 +283,26 @@ def test_text_scores_do_not_depend_on_how_many_words_are_broadcast(spark, texts,
     assert scores() == pytest.approx(wanted)
 
 
+def test_each_text_is_encoded_once(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(attention, "new_run_folder", lambda *_: str(tmp_path))
+    rows = [(0, "a a a bird bird sings", True), (1, "bird", True), (2, "a bird", False), (3, None, True)]
+    marked = spark.createDataFrame(rows, "doc_id long, text string, learned boolean").selectExpr("*", "true AS scored")
+    scores = {x.doc_id: x for x in attention.score_marked_texts(marked, bpe.vocabulary_path("byte_bpe_50k.json")).collect()}
+    assert [scores[i].n_known for i in range(4)] == [7, 2, 3, 1]
+    assert sorted(x.doc_id for x in spark.read.parquet(f"{tmp_path}/subwords").collect()) == [0, 1, 2, 3]
+
+
+def test_targets_sorted_by_group_keep_their_places():
+    rows = attention.windows([np.array(x) for x in ([40, 3, 900], [5] * 70)], np.arange(attention.SYMBOLS))
+    targets = attention.sort_targets(rows)
+    wanted = rows[:, attention.CONTEXT :].ravel()
+    row = targets.rows[wanted >= 0]
+    assert sorted(row) == np.flatnonzero(targets.real).tolist() and not targets.real[targets.rows[wanted < 0]].any()
+    found = np.repeat(targets.groups, attention.TILE) * attention.MEMBERS + targets.member_places % attention.MEMBERS
+    assert found[row].tolist() == wanted[wanted >= 0].tolist()
+    assert targets.before[row].tolist() == [attention.LAST, 40, 3, attention.LAST, *[5] * 69]
+
+
 def test_subword_counts_cover_all_texts(spark):
     ids = [np.array(x, "<u4") for x in ([1, 2, 1, 0], [2, 0], [0])] * 700
     rows = spark.createDataFrame([(i, x.tobytes()) for i, x in enumerate(ids)], "doc_id long, ids binary").repartition(3)
